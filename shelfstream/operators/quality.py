@@ -50,10 +50,14 @@ def pair_counts(snapshots: DataFrame, totals: DataFrame, registry: DataFrame) ->
     ``total_items`` is null when the shop has no total row; counts are 0 when nothing was
     collected.  Totals rows repeated for a shop and day are copies, so one is kept.
     """
+    counts = count_by_shop(snapshots.select("snapshot_date", "shopid", "itemid"))
+    return pair_with_counts(counts, totals, registry)
+
+
+def pair_with_counts(counts: DataFrame, totals: DataFrame, registry: DataFrame) -> DataFrame:
+    """Like :func:`pair_counts`, from counts already aggregated per ``(snapshot_date, shopid)``."""
     grid = shop_day_grid(registry, totals)
-    counts = count_by_shop(snapshots.select("snapshot_date", "shopid", "itemid")).withColumnRenamed(
-        "shopid", "shop_id"
-    )
+    counts = counts.select("snapshot_date", F.col("shopid").alias("shop_id"), "rows", "distinct_items")
     expected = totals.groupBy("snapshot_date", "shop_id").agg(F.max("total_items").alias("total_items"))
     return (
         grid.join(expected, ["snapshot_date", "shop_id"], "left")

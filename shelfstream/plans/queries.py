@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators import cleaning, history as hist, mart, quality, reports, sales
+from shelfstream.operators import cleaning, history as hist, mart, pages, quality, reports, sales
+from shelfstream.sources import tables
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import TRACKED
 
@@ -420,3 +421,49 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     reporting = cat.days.select(F.date_sub("snapshot_date", cat.lag_days).alias("sale_date"))
     return reports.dashboard_extract(cat.shop_report, cat.facts, reporting, cat.report, cat.lag_days)
 
+
+
+# ---- captured pages ---------------------------------------------------------------------
+
+def select_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable listing-page captures with their shop, offset, limit, total and item count."""
+    return pages.select_responses(tables.page_captures(spark, data_dir)).drop("body")
+
+
+def last_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last readable capture of every listing page."""
+    kept = pages.last_response(tables.page_captures(spark, data_dir))
+    return kept.select("snapshot_date", "shopid", "page_offset", "seq", "total", "item_count")
+
+
+def extract_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listing entry of every kept page, with its page and position."""
+    items = pages.extract_items(pages.last_response(tables.page_captures(spark, data_dir)))
+    return items.select(
+        "snapshot_date",
+        "shopid",
+        "page_offset",
+        "pos",
+        *[F.col(f"item.{c}").alias(c) for c in ("itemid", "name", "stock", "historical_sold", "price")],
+    )
+
+
+def expected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered shop's expected listing count on the capture day."""
+    kept = pages.last_response(tables.page_captures(spark, data_dir))
+    return pages.expected_totals(kept, tables.shop_registry(spark, data_dir))
+
+
+def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector's paging replayed over the kept pages."""
+    return pages.page_progress(pages.last_response(tables.page_captures(spark, data_dir)))
+
+
+def snapshot_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture day's raw listing rows as the collector would have staged them."""
+    return pages.snapshot_from_captures(tables.page_captures(spark, data_dir), tables.shop_registry(spark, data_dir))
+
+
+def reconcile_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of the capture day per registered shop."""
+    return pages.reconcile_captures(tables.page_captures(spark, data_dir), tables.shop_registry(spark, data_dir))

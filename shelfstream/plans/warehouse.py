@@ -90,7 +90,17 @@ class Warehouse:
 
     def loaded_days(self) -> list[dt.date]:
         """Days whose history load finished (their log row is written after the history)."""
-        return sorted(r[0] for r in self.load_log().select("snapshot_date").distinct().collect())
+        active = self.load_log().where(F.col("mode") != F.lit("withdrawn"))
+        return sorted(r[0] for r in active.select("snapshot_date").distinct().collect())
+
+    def withdraw_day(self, day) -> None:
+        """Undo a loaded day that is no longer accepted: its expirations are emptied and its log marks it withdrawn.
+
+        Only days after it depend on it, and those are reloaded by the caller.
+        """
+        empty = self.spark.createDataFrame([], self.open_versions(day).schema)
+        empty.drop("expiration_date").write.mode("overwrite").format(self.fmt).save(self.closed_path(day))
+        self.write_load_log(day, "withdrawn", 0)
 
     def write_load_log(self, day, mode: str, rows_loaded: int, summary: dict | None = None) -> None:
         s = summary or {}

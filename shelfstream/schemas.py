@@ -37,6 +37,21 @@ RAW_ITEM = T.StructType(RAW_ITEM_FIELDS)
 # A staged file row: the raw item plus the shop name the collector stamps on it.
 STAGED_ITEM = T.StructType(RAW_ITEM_FIELDS[:2] + [T.StructField("shop_name", T.StringType())] + RAW_ITEM_FIELDS[2:])
 
+# A staged listing row as the snapshot table holds it.
+LISTING_SNAPSHOT = T.StructType(
+    [T.StructField("snapshot_date", T.DateType())]
+    + list(STAGED_ITEM.fields)
+    + [T.StructField("staged_at", T.TimestampType())]
+)
+CRAWL_TOTAL = T.StructType(
+    [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("shop_name", T.StringType()),
+        T.StructField("total_items", T.LongType()),
+    ]
+)
+
 # Raw snapshot row columns, in table order (without staged_at).
 RAW_COLUMNS = ["snapshot_date", "itemid", "shopid", "shop_name"] + [f.name for f in RAW_ITEM_FIELDS[2:]]
 SNAPSHOT_COLUMNS = RAW_COLUMNS + ["staged_at"]

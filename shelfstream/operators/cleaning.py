@@ -42,11 +42,15 @@ def dedupe_listings(rows: DataFrame, keys: tuple[str, ...] = ("snapshot_date", "
     aggregation runs before the shuffle.
     """
     others = [c for c in rows.columns if c not in keys]
+    # Rows still tied after the three rules are compared on their other columns, scalar ones
+    # first (largest value wins, nulls lose), so the pick never depends on row order.
+    nested = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("struct", "array", "map")}
+    tie_break = [c for c in others if c not in nested] + [c for c in others if c in nested]
     order = F.struct(
         F.col("historical_sold").alias("_o1"),
         (-F.col("stock")).alias("_o2"),
         F.col("staged_at").alias("_o3"),
-        *[F.col(c) for c in others],
+        *[F.col(c) for c in tie_break],
     )
     picked = rows.groupBy(*keys).agg(F.max(order).alias("_best"))
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*rows.columns)

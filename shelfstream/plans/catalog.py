@@ -1,7 +1,7 @@
 """The derived tables of one data folder, built lazily and shared by the named queries.
 
 ``Catalog(spark, data_dir)`` reads ``listing_snapshots``, ``crawl_totals`` and
-``shop_registry`` from ``data_dir`` and exposes the chain
+``shop_registry`` from ``data_dir`` (or takes them as DataFrames) and exposes the chain
 
     snapshots -> completeness report -> gate -> accepted days
               -> cleaned, normalised listings -> type-2 history -> sales facts -> dimensions
@@ -32,6 +32,8 @@ class Catalog:
         utc_offset_hours: float = SHOP_UTC_OFFSET_HOURS,
         lag_days: int = 1,
         snapshots: DataFrame | None = None,
+        totals: DataFrame | None = None,
+        registry: DataFrame | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -39,6 +41,8 @@ class Catalog:
         self.utc_offset_hours = utc_offset_hours
         self.lag_days = lag_days
         self._snapshots = snapshots
+        self._totals = totals
+        self._registry = registry
 
     # ---- inputs -------------------------------------------------------------------------
     @cached_property
@@ -49,10 +53,14 @@ class Catalog:
 
     @cached_property
     def totals(self) -> DataFrame:
+        if self._totals is not None:
+            return self._totals
         return tables.crawl_totals(self.spark, self.data_dir)
 
     @cached_property
     def registry(self) -> DataFrame:
+        if self._registry is not None:
+            return self._registry
         return tables.shop_registry(self.spark, self.data_dir)
 
     # ---- completeness -------------------------------------------------------------------

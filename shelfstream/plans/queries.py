@@ -18,9 +18,18 @@ from shelfstream.schemas import TRACKED
 
 
 def _latest_accepted(cat: Catalog):
-    if not cat.accepted_dates:
-        raise ValueError("no accepted snapshot day")
-    return cat.accepted_dates[-1]
+    """The latest accepted day, or None when no day passed the gate (queries then return no rows)."""
+    return cat.accepted_dates[-1] if cat.accepted_dates else None
+
+
+def _middle_accepted(cat: Catalog):
+    days = cat.accepted_dates
+    return days[(len(days) - 1) // 2] if days else None
+
+
+def _on_day(d):
+    """A literal date; null when there is no such day, so comparisons with it select nothing."""
+    return F.lit(d).cast("date")
 
 
 # ---- staging and completeness -----------------------------------------------------------
@@ -49,7 +58,7 @@ def union_shops(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """The day's rows of registered shops, names as printed, duplicates kept (default: latest accepted day)."""
     cat = Catalog(spark, data_dir)
     d = day or _latest_accepted(cat)
-    rows = cat.snapshots.where(F.col("snapshot_date") == F.lit(d)).select(
+    rows = cat.snapshots.where(F.col("snapshot_date") == _on_day(d)).select(
         "snapshot_date", "itemid", "shopid", "shop_name", "historical_sold", "stock", "staged_at"
     )
     return cleaning.registered_only(rows, cat.registry)
@@ -113,8 +122,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_as_of(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Listing versions valid on a day (default: the middle accepted day)."""
     cat = Catalog(spark, data_dir)
-    d = day or cat.accepted_dates[(len(cat.accepted_dates) - 1) // 2]
-    return hist.history_as_of(cat.history, d)
+    return hist.history_as_of(cat.history, day or _middle_accepted(cat))
 
 
 def versions_since(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
@@ -295,8 +303,8 @@ def pending_dates(spark: SparkSession, data_dir: str, loaded_until=None) -> Data
     Default: the mart holds the first half of the accepted days.
     """
     cat = Catalog(spark, data_dir)
-    k = loaded_until or cat.accepted_dates[(len(cat.accepted_dates) - 1) // 2]
-    loaded = mart.time_dim(cat.days.where(F.col("snapshot_date") <= F.lit(k)), cat.lag_days)
+    k = loaded_until or _middle_accepted(cat)
+    loaded = mart.time_dim(cat.days.where(F.col("snapshot_date") <= _on_day(k)), cat.lag_days)
     from shelfstream.plans.jobs import pending_days
 
     return pending_days(cat.days, loaded, cat.lag_days)

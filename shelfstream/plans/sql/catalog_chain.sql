@@ -59,7 +59,13 @@ cleaned AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, ROW_NUMBER() OVER (
       PARTITION BY snapshot_date, itemid
-      ORDER BY historical_sold DESC NULLS LAST, stock ASC NULLS LAST, staged_at DESC NULLS LAST) AS rn
+      ORDER BY historical_sold DESC NULLS LAST, stock ASC NULLS LAST, staged_at DESC NULLS LAST,
+        shopid DESC NULLS LAST, shop_name DESC NULLS LAST, name DESC NULLS LAST, stock DESC NULLS LAST,
+        historical_sold DESC NULLS LAST, price DESC NULLS LAST, price_min DESC NULLS LAST, price_max DESC NULLS LAST,
+        price_before_discount DESC NULLS LAST, price_min_before_discount DESC NULLS LAST,
+        price_max_before_discount DESC NULLS LAST, raw_discount DESC NULLS LAST, ctime DESC NULLS LAST,
+        liked_count DESC NULLS LAST, cmt_count DESC NULLS LAST, shop_rating DESC NULLS LAST, image DESC NULLS LAST,
+        item_rating DESC NULLS LAST) AS rn
     FROM tagged)
   WHERE rn = 1
 ),

@@ -19,12 +19,12 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shelfstream") -> SparkSession:
+def local_session(cores: int | str = 8, shuffle_partitions: int | None = None, app: str = "shelfstream") -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, dynamic partition overwrite)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
+    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or (cores if cores != "*" else 8)))
     builder = builder.config("spark.driver.memory", os.environ.get("SHELFSTREAM_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -177,7 +177,8 @@ def replicate_day(spark: SparkSession, src_root: str, dst_root: str, day, partit
 
     Each file's bytes are copied as they are (fields no job reads included); other days in
     the replica are untouched and repeating the copy changes nothing.  Returns one row per
-    copied file: ``snapshot_date, shop_name, path, rows`` (rows = JSON listings in it).
+    copied file: ``snapshot_date, shop_name, path`` and ``rows`` = 1 (the file copied whole);
+    read the replica back with :func:`read_staged` to count its listings.
     """
     src_root = src_root.rstrip("/")
     pattern = f"{src_root}/{day.year}/{day.month}/{day.day}/*.json"

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,6 @@ from shelfstream.operators import mart, quality, sales
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
 from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS
-from shelfstream.session import checkpoint_root
 
 LOAD_LOG_SCHEMA = T.StructType(
     [
@@ -142,12 +141,28 @@ class Warehouse:
         closed = self.closed_versions(until=as_of)
         return current if closed is None else closed.unionByName(current)
 
-    def write_history_day(self, day, expired: DataFrame, current: DataFrame) -> None:
-        """Replace day D's expirations and open-version snapshot."""
-        expired.select(*HISTORY_COLUMNS).drop("expiration_date").write.mode("overwrite").format(self.fmt).save(
-            self.closed_path(day)
+    def write_history_day(self, day, expired: DataFrame, current: DataFrame) -> tuple[int, int]:
+        """Replace day D's expirations and open-version snapshot; returns (expired, opened) counts."""
+        d = F.lit(_as_date(day))
+        obs_e, obs_c = Observation("expired"), Observation("current")
+        expired.select(*HISTORY_COLUMNS).drop("expiration_date").observe(obs_e, F.count(F.lit(1)).alias("n")).write.mode(
+            "overwrite"
+        ).format(self.fmt).save(self.closed_path(day))
+        current.select(*HISTORY_COLUMNS).observe(obs_c, F.count_if(F.col("start_date") == d).alias("n")).write.mode(
+            "overwrite"
+        ).format(self.fmt).save(self.current_path(day))
+        return int(obs_e.get["n"]), int(obs_c.get["n"])
+
+    def write_load_logs(self, rows: list[tuple]) -> None:
+        """Write several days' log rows at once (each day's partition replaced)."""
+        df = self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .format(self.fmt)
+            .save(self.path("loads"))
         )
-        current.select(*HISTORY_COLUMNS).write.mode("overwrite").format(self.fmt).save(self.current_path(day))
 
     # ---- mart ---------------------------------------------------------------------------
     def mart_table(self, name: str) -> DataFrame | None:
@@ -160,19 +175,21 @@ class Warehouse:
         batch = rows.dropDuplicates([key])
         if stored is not None:
             batch = batch.join(stored.select(key), key, "left_anti")
-        # Materialise the increment reliably before appending to the table it was compared with.
-        checkpoint_root(self.spark)
-        batch = batch.checkpoint(eager=True)
-        added = batch.count()
-        if added:
-            batch.write.mode("append").format(self.fmt).save(self.path("mart", name))
-        return added
-
-    def replace_facts(self, sale_day, facts: DataFrame) -> None:
-        """Replace the fact partition of one reporting day (an empty frame clears it)."""
-        facts.drop("sale_date").write.mode("overwrite").format(self.fmt).save(
-            self.path("mart", "daily_sale_fact", f"sale_date={_as_date(sale_day)}")
+        # One job: the stored files are listed when the plan is built, so the appended files
+        # are never read by it; the number of rows added is observed during the write.
+        obs = Observation(f"append_{name}")
+        batch.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").format(self.fmt).save(
+            self.path("mart", name)
         )
+        return int(obs.get["n"])
+
+    def replace_facts(self, sale_day, facts: DataFrame) -> int:
+        """Replace the fact partition of one reporting day (an empty frame clears it); returns its rows."""
+        obs = Observation("facts")
+        facts.drop("sale_date").observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format(
+            self.fmt
+        ).save(self.path("mart", "daily_sale_fact", f"sale_date={_as_date(sale_day)}"))
+        return int(obs.get["n"])
 
     def write_facts(self, facts: DataFrame) -> None:
         """Replace the fact partitions of every reporting day present in ``facts``."""
@@ -233,8 +250,7 @@ def _extend_mart(wh: Warehouse, day, opened: DataFrame, facts: DataFrame, lag_da
     counts = {}
     for name in mart.DIMENSIONS:
         counts[name] = wh.append_absent(name, mart.dimension(opened, name))
-    wh.replace_facts(d - dt.timedelta(days=lag_days), facts)
-    counts["daily_sale_fact"] = wh.facts().where(F.col("sale_date") == F.lit(d - dt.timedelta(days=lag_days))).count()
+    counts["daily_sale_fact"] = wh.replace_facts(d - dt.timedelta(days=lag_days), facts)
     return counts
 
 
@@ -268,8 +284,8 @@ def apply_day(
     if not before:
         opened = hist.open_versions(listings, d)
         expired = spark.createDataFrame([], opened.schema)
-        wh.write_history_day(d, expired, opened)
-        mode, summary = "initial", None
+        n_expired, n_opened = wh.write_history_day(d, expired, opened)
+        mode = "initial"
     else:
         prior = wh.open_versions(before[-1])
         changes, _ = hist.incremental_merge(prior, listings, d, null_safe=null_safe)
@@ -281,20 +297,14 @@ def apply_day(
             prior.join(gone, ["itemid", "start_date"], "left").where(F.col("_gone").isNull()).drop("_gone")
             .unionByName(opened.select(*HISTORY_COLUMNS))
         )
-        wh.write_history_day(d, expired, current)
+        n_expired, n_opened = wh.write_history_day(d, expired, current)
         changes.unpersist()
-        mode, summary = "incremental", None
+        mode = "incremental"
     listings.unpersist()
     # Read the written day back: later steps use the stored rows, not the lineage.
     current = wh.open_versions(d)
     opened = current.where(F.col("start_date") == F.lit(d))
-    expired_back = wh._read(wh.closed_path(d))
-    expired = (
-        expired_back.withColumn("expiration_date", F.lit(d)).select(*HISTORY_COLUMNS)
-        if expired_back is not None
-        else spark.createDataFrame([], current.schema)
-    )
-    n_opened, n_expired = opened.count(), expired.count()
+    expired = wh._read(wh.closed_path(d)).withColumn("expiration_date", F.lit(d)).select(*HISTORY_COLUMNS)
     summary = (
         None
         if mode == "initial"
@@ -392,8 +402,7 @@ def seed_history(wh: Warehouse, history: DataFrame, days: list, mode: str = "bac
     h.where(F.col("current_flag") == CURRENT).write.mode("overwrite").format(wh.fmt).save(wh.current_path(last))
     opened = {r[0]: r[1] for r in h.groupBy("start_date").count().collect()}
     h.unpersist()
-    for d in days:
-        wh.write_load_log(d, mode, opened.get(_as_date(d), 0))
+    wh.write_load_logs([(_as_date(d), mode, opened.get(_as_date(d), 0), None, None, None, None) for d in days])
 
 
 def build_mart(wh: Warehouse, history: DataFrame, days: DataFrame, baseline, lag_days: int = 1) -> DataFrame:

@@ -475,3 +475,22 @@ def snapshot_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of the capture day per registered shop."""
     return pages.reconcile_captures(tables.page_captures(spark, data_dir), tables.shop_registry(spark, data_dir))
+
+
+# ---- audits -----------------------------------------------------------------------------
+
+def capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures per day by kind: kept listing pages, foreign endpoints and unreadable bodies."""
+    return pages.capture_counts(tables.page_captures(spark, data_dir))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot day: duplicate rows dropped by cleaning and rows of unregistered shops."""
+    cat = Catalog(spark, data_dir)
+    return cleaning.cleaning_counts(cat.snapshots, cat.registry)
+
+
+def dropped_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows the fact drops because a null counter or price left their revenue null."""
+    cat = Catalog(spark, data_dir)
+    return sales.dropped_sales(cat.history, cat.baseline_date)

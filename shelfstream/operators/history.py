@@ -41,38 +41,32 @@ def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] =
     accepted day after its last appearance; a version seen on the last accepted day stays open.
     Rows of days not in ``days`` are ignored, so a rejected day is never a deletion.
 
-    The listing rows are shuffled once by ``itemid``; the island numbering, the per-version
-    aggregation and any later per-listing window reuse that partitioning.
+    The listing rows are shuffled once by ``itemid`` and sorted once by day: version starts
+    (``lag``), version ends (``lead``) and the end of each version (``lead`` over the start and
+    end rows only) are all windows over that one ordering, and later per-listing windows reuse
+    the partitioning.
     """
     day_lookup = F.broadcast(days.select("snapshot_date", "day_idx"))
-    rows = listings.join(day_lookup, "snapshot_date", "inner").repartition("itemid")
+    rows = listings.join(day_lookup, "snapshot_date", "inner")
     w = Window.partitionBy("itemid").orderBy("day_idx")
     attrs = _attrs(tracked)
     prev_idx = F.lag("day_idx").over(w)
-    prev_attrs = F.lag(attrs).over(w)
-    starts = prev_idx.isNull() | (prev_idx != F.col("day_idx") - 1) | ~prev_attrs.eqNullSafe(attrs)
-    marked = rows.withColumn("_start", starts.cast("int"))
-    islands = marked.withColumn(
-        "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    versions = islands.groupBy("itemid", "_version").agg(
-        F.min("day_idx").alias("_first_idx"),
-        F.max("day_idx").alias("_last_idx"),
-        F.min_by(attrs, F.col("day_idx")).alias("_attrs"),
-    )
+    starts = prev_idx.isNull() | (prev_idx != F.col("day_idx") - 1) | ~F.lag(attrs).over(w).eqNullSafe(attrs)
+    marked = rows.withColumn("_start", starts)
+    # A row ends its version when the next row of the listing starts a new one (or there is none).
+    next_start = F.lead("_start").over(w)
+    edges = marked.withColumn("_end", next_start.isNull() | next_start).where(F.col("_start") | F.col("_end"))
+    # Among edge rows, the row after a version's first row is its last row (unless it is both).
+    last_idx = F.when(F.col("_end"), F.col("day_idx")).otherwise(F.lead("day_idx").over(w))
+    versions = edges.withColumn("_last_idx", last_idx).where(F.col("_start"))
     ends = days.select(F.col("day_idx").alias("_end_idx"), F.col("snapshot_date").alias("_end_date"))
-    starts_lookup = days.select(F.col("day_idx").alias("_first_idx"), F.col("snapshot_date").alias("start_date"))
-    out = (
-        versions.join(F.broadcast(starts_lookup), "_first_idx")
-        .withColumn("_end_idx", F.col("_last_idx") + 1)
-        .join(F.broadcast(ends), "_end_idx", "left")
-    )
+    out = versions.withColumn("_end_idx", F.col("_last_idx") + 1).join(F.broadcast(ends), "_end_idx", "left")
     # No accepted day follows the last appearance: the version is still open.
     is_open = F.col("_end_date").isNull()
     return out.select(
-        *[F.col(f"_attrs.{c}").alias(c) for c in tracked],
+        *[F.col(c) for c in tracked],
         F.when(is_open, F.lit(CURRENT)).otherwise(F.lit(EXPIRED)).alias("current_flag"),
-        "start_date",
+        F.col("snapshot_date").alias("start_date"),
         F.when(is_open, F.lit(OPEN_END).cast("date")).otherwise(F.col("_end_date")).alias("expiration_date"),
     )
 

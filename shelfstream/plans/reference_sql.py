@@ -296,3 +296,126 @@ BY_QUERY = {
     "pending_dates": PENDING_DATES,
     "shop_rating_changes": SHOP_RATING_CHANGES,
 }
+
+# ---- captured pages (separate chain over page_captures) --------------------------------------
+
+PAGES_CHAIN = """
+pages AS (
+  SELECT seq, snapshot_date,
+    TRY_CAST(regexp_extract(url, '[?&]shopid=([^&#]*)', 1) AS BIGINT) AS shopid,
+    TRY_CAST(regexp_extract(url, '[?&]offset=([^&#]*)', 1) AS BIGINT) AS page_offset,
+    TRY_CAST(regexp_extract(url, '[?&]limit=([^&#]*)', 1) AS BIGINT) AS page_limit,
+    CAST(body AS JSON) AS doc
+  FROM page_captures
+  WHERE regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) = '/api/v4/shop/items_page'
+    AND json_valid(body)
+),
+decoded AS (
+  SELECT seq, snapshot_date, shopid, page_offset, page_limit, doc,
+    TRY_CAST(json_extract(doc, '$.data.total') AS BIGINT) AS total,
+    CASE WHEN json_type(doc, '$.data.items') = 'ARRAY' THEN json_extract(doc, '$.data.items') END AS items
+  FROM pages
+),
+responses AS (
+  SELECT seq, snapshot_date, shopid, page_offset, page_limit, total,
+    CAST(json_array_length(items) AS INTEGER) AS item_count, items
+  FROM decoded
+),
+kept AS (
+  SELECT snapshot_date, shopid, page_offset, MAX(seq) AS seq FROM responses GROUP BY 1, 2, 3
+),
+kept_pages AS (
+  SELECT r.* FROM responses r JOIN kept k USING (snapshot_date, shopid, page_offset, seq)
+),
+progress AS (
+  SELECT snapshot_date, shopid, page_offset, COALESCE(item_count, 0) AS item_count,
+    COALESCE(SUM(COALESCE(item_count, 0)) OVER (PARTITION BY snapshot_date, shopid ORDER BY page_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS items_before,
+    FIRST_VALUE(total) OVER (PARTITION BY snapshot_date, shopid ORDER BY page_offset) AS first_total
+  FROM kept_pages
+),
+entries AS (
+  SELECT k.snapshot_date, k.shopid, k.page_offset, CAST(i AS INTEGER) AS pos,
+    json_extract(k.items, '$[' || i || ']') AS item
+  FROM kept_pages k, range(CAST(COALESCE(json_array_length(k.items), 0) AS BIGINT)) t(i)
+),
+capture_rows AS (
+  SELECT e.snapshot_date,
+    TRY_CAST(json_extract(item, '$.itemid') AS BIGINT) AS itemid,
+    TRY_CAST(json_extract(item, '$.shopid') AS BIGINT) AS shopid,
+    r.name AS shop_name,
+    json_extract_string(item, '$.name') AS name,
+    TRY_CAST(json_extract(item, '$.stock') AS BIGINT) AS stock,
+    TRY_CAST(json_extract(item, '$.historical_sold') AS BIGINT) AS historical_sold,
+    TRY_CAST(json_extract(item, '$.price') AS BIGINT) AS price,
+    TRY_CAST(json_extract(item, '$.price_min') AS BIGINT) AS price_min,
+    TRY_CAST(json_extract(item, '$.price_max') AS BIGINT) AS price_max,
+    TRY_CAST(json_extract(item, '$.price_before_discount') AS BIGINT) AS price_before_discount,
+    TRY_CAST(json_extract(item, '$.price_min_before_discount') AS BIGINT) AS price_min_before_discount,
+    TRY_CAST(json_extract(item, '$.price_max_before_discount') AS BIGINT) AS price_max_before_discount,
+    TRY_CAST(json_extract(item, '$.raw_discount') AS BIGINT) AS raw_discount,
+    TRY_CAST(json_extract(item, '$.ctime') AS BIGINT) AS ctime,
+    CASE WHEN json_type(item, '$.item_rating') = 'OBJECT' THEN {
+      'rating_star': TRY_CAST(json_extract(item, '$.item_rating.rating_star') AS DOUBLE),
+      'rating_count': TRY_CAST(json_extract(item, '$.item_rating.rating_count') AS BIGINT[])} END AS item_rating,
+    TRY_CAST(json_extract(item, '$.liked_count') AS BIGINT) AS liked_count,
+    TRY_CAST(json_extract(item, '$.cmt_count') AS BIGINT) AS cmt_count,
+    TRY_CAST(json_extract(item, '$.shop_rating') AS DOUBLE) AS shop_rating,
+    json_extract_string(item, '$.image') AS image
+  FROM entries e
+  JOIN progress p USING (snapshot_date, shopid, page_offset)
+  JOIN shop_registry r ON r.shop_id = e.shopid
+  WHERE p.items_before < p.first_total
+),
+capture_days AS (SELECT DISTINCT snapshot_date FROM kept_pages),
+expected AS (
+  SELECT d.snapshot_date, r.shop_id, r.name AS shop_name,
+    (SELECT CASE WHEN k.items IS NULL THEN -1 ELSE k.total END FROM kept_pages k
+      WHERE k.snapshot_date = d.snapshot_date AND k.shopid = r.shop_id AND k.page_offset = 0) AS total_items
+  FROM capture_days d, shop_registry r
+)
+"""
+
+
+def _p(select: str) -> str:
+    return "WITH " + PAGES_CHAIN.strip() + "\n" + select
+
+
+SELECT_RESPONSES = _p("SELECT seq, snapshot_date, shopid, page_offset, page_limit, total, item_count FROM responses")
+LAST_RESPONSE = _p("SELECT snapshot_date, shopid, page_offset, seq, total, item_count FROM kept_pages")
+EXTRACT_ITEMS = _p(
+    "SELECT snapshot_date, shopid, page_offset, pos, TRY_CAST(json_extract(item, '$.itemid') AS BIGINT) AS itemid, "
+    "json_extract_string(item, '$.name') AS name, TRY_CAST(json_extract(item, '$.stock') AS BIGINT) AS stock, "
+    "TRY_CAST(json_extract(item, '$.historical_sold') AS BIGINT) AS historical_sold, "
+    "TRY_CAST(json_extract(item, '$.price') AS BIGINT) AS price FROM entries"
+)
+PAGE_PROGRESS = _p(
+    "SELECT snapshot_date, shopid, page_offset, item_count, items_before, "
+    "COALESCE(items_before < first_total, FALSE) AS counted FROM progress"
+)
+EXPECTED_TOTALS = _p("SELECT snapshot_date, shop_id, shop_name, total_items FROM expected")
+SNAPSHOT_FROM_CAPTURES = _p("SELECT * FROM capture_rows")
+RECONCILE_CAPTURES = _p(
+    "SELECT snapshot_date, shop_id, status, shop_name, "
+    "CASE WHEN status = 'Check' THEN -1 ELSE total_items END AS total_items, "
+    "CASE WHEN status = 'Check' THEN -1 ELSE n END AS crawled_items, "
+    "CASE WHEN status = 'Check' THEN '0%' WHEN total_items = 0 OR total_items IS NULL THEN NULL "
+    "ELSE CAST(CAST(n * 100 AS DOUBLE) / total_items AS VARCHAR) || '%' END AS percentage FROM ("
+    "  SELECT x.*, CASE WHEN n > total_items AND total_items <> -1 THEN 'Error' "
+    "    WHEN total_items > 0 AND n <> 0 AND n >= ROUND_EVEN(0.99 * total_items, 0) THEN 'Success' "
+    "    WHEN total_items = -1 AND n = 0 THEN 'Check' ELSE 'Error' END AS status FROM ("
+    "    SELECT e.*, (SELECT COUNT(*) FROM capture_rows c WHERE c.snapshot_date = e.snapshot_date "
+    "      AND c.shopid = e.shop_id) AS n FROM expected e) x)"
+)
+
+BY_QUERY.update(
+    {
+        "select_responses": SELECT_RESPONSES,
+        "last_response": LAST_RESPONSE,
+        "extract_items": EXTRACT_ITEMS,
+        "page_progress": PAGE_PROGRESS,
+        "expected_totals": EXPECTED_TOTALS,
+        "snapshot_from_captures": SNAPSHOT_FROM_CAPTURES,
+        "reconcile_captures": RECONCILE_CAPTURES,
+    }
+)

@@ -4,6 +4,8 @@ Layout under the warehouse root (all Parquet unless noted)::
 
     history/current/as_of=<D>/              open versions after loading day D
     history/closed/expiration_date=<D>/     versions that expired on day D
+    history/gone/as_of=<D>/                 the last version of every listing with no open
+                                            version after day D (what a relisting is priced against)
     mart/product_dim, rating_dim, discount_dim, shop_dim
                                             dimensions; rows are only ever appended when absent
     mart/time_dim/                          one row per loaded reporting day; written last
@@ -153,6 +155,18 @@ class Warehouse:
         ).format(self.fmt).save(self.current_path(day))
         return int(obs_e.get["n"]), int(obs_c.get["n"])
 
+    def gone_path(self, day) -> str:
+        return self.path("history", "gone", f"as_of={_as_date(day)}")
+
+    def gone_versions(self, as_of) -> DataFrame:
+        df = self._read(self.gone_path(as_of))
+        if df is None:
+            raise FileNotFoundError(f"no gone listings stored for {as_of}")
+        return df.select(*HISTORY_COLUMNS)
+
+    def write_gone(self, day, gone: DataFrame) -> None:
+        gone.select(*HISTORY_COLUMNS).write.mode("overwrite").format(self.fmt).save(self.gone_path(day))
+
     def write_load_logs(self, rows: list[tuple]) -> None:
         """Write several days' log rows at once (each day's partition replaced)."""
         df = self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
@@ -230,17 +244,19 @@ def _baseline(wh: Warehouse, day) -> dt.date:
     return days[0] if days else _as_date(day)
 
 
-def _day_facts(wh: Warehouse, day, opened: DataFrame, expired: DataFrame, baseline, lag_days: int) -> DataFrame:
-    """Facts of the versions opened on ``day``: each with its predecessor from the stored history."""
+def _day_facts(wh: Warehouse, day, opened: DataFrame, expired: DataFrame, baseline, lag_days: int, previous=None) -> DataFrame:
+    """Facts of the versions opened on ``day``, each priced against its predecessor.
+
+    A changed listing's predecessor expired the same day; a relisted listing's is its last
+    version, kept in the previous day's gone table, so the lookup never reads old history.
+    """
     d = _as_date(day)
     items = opened.select("itemid").distinct()
-    earlier = wh.closed_versions(before=d)
-    parts = [opened.select(*HISTORY_COLUMNS), expired.join(items, "itemid", "left_semi").select(*HISTORY_COLUMNS)]
-    if earlier is not None:
-        parts.append(earlier.join(items, "itemid", "left_semi"))
-    subset = parts[0]
-    for p in parts[1:]:
-        subset = subset.unionByName(p)
+    subset = opened.select(*HISTORY_COLUMNS).unionByName(
+        expired.join(items, "itemid", "left_semi").select(*HISTORY_COLUMNS)
+    )
+    if previous is not None:
+        subset = subset.unionByName(wh.gone_versions(previous).join(items, "itemid", "left_semi"))
     sale_day = d - dt.timedelta(days=lag_days)
     return sales.daily_sales(subset, baseline, lag_days).where(F.col("sale_date") == F.lit(sale_day))
 
@@ -285,6 +301,7 @@ def apply_day(
         opened = hist.open_versions(listings, d)
         expired = spark.createDataFrame([], opened.schema)
         n_expired, n_opened = wh.write_history_day(d, expired, opened)
+        wh.write_gone(d, expired)
         mode = "initial"
     else:
         prior = wh.open_versions(before[-1])
@@ -298,6 +315,14 @@ def apply_day(
             .unionByName(opened.select(*HISTORY_COLUMNS))
         )
         n_expired, n_opened = wh.write_history_day(d, expired, current)
+        # Listings without an open version: yesterday's minus those reopened today, plus today's
+        # expirations that opened no successor.
+        reopened = opened.select("itemid").distinct()
+        gone = (
+            wh.gone_versions(before[-1]).join(reopened, "itemid", "left_anti")
+            .unionByName(expired.select(*HISTORY_COLUMNS).join(reopened, "itemid", "left_anti"))
+        )
+        wh.write_gone(d, gone)
         changes.unpersist()
         mode = "incremental"
     listings.unpersist()
@@ -313,7 +338,7 @@ def apply_day(
     facts = None
     if with_mart:
         baseline = _baseline(wh, d) if before else d
-        facts = _day_facts(wh, d, opened, expired, baseline, lag_days)
+        facts = _day_facts(wh, d, opened, expired, baseline, lag_days, before[-1] if before else None)
         facts = facts.persist()
         _extend_mart(wh, d, opened, facts, lag_days)
     wh.write_load_log(d, mode, n_opened, summary)
@@ -400,6 +425,8 @@ def seed_history(wh: Warehouse, history: DataFrame, days: list, mode: str = "bac
         .save(wh.path("history", "closed"))
     )
     h.where(F.col("current_flag") == CURRENT).write.mode("overwrite").format(wh.fmt).save(wh.current_path(last))
+    latest = h.groupBy("itemid").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col("start_date")).alias("_v"))
+    wh.write_gone(last, latest.select("_v.*").where(F.col("current_flag") == EXPIRED))
     opened = {r[0]: r[1] for r in h.groupBy("start_date").count().collect()}
     h.unpersist()
     wh.write_load_logs([(_as_date(d), mode, opened.get(_as_date(d), 0), None, None, None, None) for d in days])

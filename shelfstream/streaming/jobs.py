@@ -118,13 +118,21 @@ class SnapshotIngest:
         self.wh = Warehouse(spark, self.root + "/warehouse")
         self._lock = threading.Lock()
 
-    def staged(self) -> DataFrame | None:
-        p = f"{self.root}/bronze/listings"
-        return self.spark.read.schema(LISTING_SNAPSHOT).parquet(p) if self.wh.exists(p) else None
-
-    def totals(self) -> DataFrame | None:
-        p = f"{self.root}/bronze/totals"
-        return self.spark.read.schema(CRAWL_TOTAL).parquet(p) if self.wh.exists(p) else None
+    def staged(self, days: list | None = None) -> DataFrame | None:
+        """Arrived listing rows (of ``days`` only, pruned by partition, when given)."""
+        return self._bronze("listings", LISTING_SNAPSHOT, days)
+
+    def totals(self, days: list | None = None) -> DataFrame | None:
+        return self._bronze("totals", CRAWL_TOTAL, days)
+
+    def _bronze(self, name: str, schema, days):
+        p = f"{self.root}/bronze/{name}"
+        if not self.wh.exists(p):
+            return None
+        df = self.spark.read.parquet(p).select(*[f.name for f in schema.fields])
+        if days is not None:
+            df = df.where(F.col("snapshot_date").isin(list(days)))
+        return df
 
     def on_listings(self, batch: DataFrame, epoch: int) -> None:
         self._arrive(batch, epoch, "listings")
@@ -133,31 +141,43 @@ class SnapshotIngest:
         self._arrive(batch, epoch, "totals")
 
     def _arrive(self, batch: DataFrame, epoch: int, name: str) -> None:
+        """Store the batch (replacing an earlier attempt of the same batch) and settle the days it touched."""
         with self._lock:
             batch = batch.persist()
             days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
-            batch.write.mode("overwrite").parquet(_batch_path(self.root + "/bronze", name, epoch))
+            (
+                batch.write.mode("overwrite")
+                .partitionBy("snapshot_date")
+                .parquet(_batch_path(self.root + "/bronze", name, epoch))
+            )
             batch.unpersist()
             self._settle(days)
 
     def _settle(self, changed_days: list) -> None:
-        """Bring the history in line with the accepted days, reloading from the earliest day that changed."""
-        staged, totals = self.staged(), self.totals()
+        """Bring the history in line with the accepted days, reloading from the earliest day that changed.
+
+        Only the days that received rows or totals are checked again; every other day keeps
+        the status it had when it was last settled (the loaded days are the accepted ones).
+        """
+        if not changed_days:
+            return
+        staged, totals = self.staged(changed_days), self.totals(changed_days)
         if staged is None or totals is None:
             return
         report = quality.reconcile_counts(staged, totals, self.registry, self.threshold)
         gate = quality.completeness_gate(report, staged, self.registry)
-        accepted = sorted(r[0] for r in gate.where("accepted").select("snapshot_date").collect())
+        now_accepted = {r[0] for r in gate.where("accepted").select("snapshot_date").collect()}
         loaded = self.wh.loaded_days()
-        differ = set(accepted) ^ set(loaded)
-        dirty = [d for d in changed_days if d in set(loaded)] + list(differ)
-        if not dirty:
+        changed = set(changed_days)
+        accepted = sorted((set(loaded) - changed) | now_accepted)
+        touched = [d for d in changed if d in set(loaded) or d in now_accepted]
+        if not touched:
             return
-        start = min(dirty)
+        start = min(touched)
         for d in [x for x in loaded if x >= start and x not in set(accepted)]:
             self.wh.withdraw_day(d)
         for d in [x for x in accepted if x >= start]:
-            wh_mod.apply_day(self.wh, staged, self.registry, d, self.utc_offset_hours, with_mart=False)
+            wh_mod.apply_day(self.wh, self.staged([d]), self.registry, d, self.utc_offset_hours, with_mart=False)
 
 
 def run_ingest(

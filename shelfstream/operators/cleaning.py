@@ -6,7 +6,7 @@ are not registered, and may repeat a listing when a failed page was re-served.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.joins import broadcast_if_small
@@ -37,23 +37,27 @@ def registered_only(rows: DataFrame, registry: DataFrame) -> DataFrame:
 def dedupe_listings(rows: DataFrame, keys: tuple[str, ...] = ("snapshot_date", "itemid")) -> DataFrame:
     """One row per listing and day: highest ``historical_sold``, then lowest ``stock``, then latest ``staged_at``.
 
-    Implemented as one hash aggregate taking the maximum of an ordering struct followed by
-    the whole row, so rows still tied are identical and the pick is deterministic.  Partial
-    aggregation runs before the shuffle.
+    Exact copies are removed first with a hash aggregate that combines them before the
+    shuffle, so a listing repeated a huge number of times never reaches one task whole.  The
+    remaining rows are shuffled by ``itemid`` and sorted once by (listing, day, pick order);
+    ``row_number`` keeps the first.  Rows still tied after the three rules are ordered by
+    their other columns (scalar ones first, largest value first, nulls last), so the pick never
+    depends on row order.  The output stays partitioned by ``itemid`` and sorted by
+    (``itemid``, ``snapshot_date``), which per-listing windows over days reuse without another
+    shuffle or sort.
     """
     others = [c for c in rows.columns if c not in keys]
-    # Rows still tied after the three rules are compared on their other columns, scalar ones
-    # first (largest value wins, nulls lose), so the pick never depends on row order.
     nested = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("struct", "array", "map")}
     tie_break = [c for c in others if c not in nested] + [c for c in others if c in nested]
-    order = F.struct(
-        F.col("historical_sold").alias("_o1"),
-        (-F.col("stock")).alias("_o2"),
-        F.col("staged_at").alias("_o3"),
-        *[F.col(c) for c in tie_break],
-    )
-    picked = rows.groupBy(*keys).agg(F.max(order).alias("_best"))
-    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*rows.columns)
+    order = [
+        F.col("historical_sold").desc_nulls_last(),
+        F.col("stock").asc_nulls_last(),
+        F.col("staged_at").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in tie_break],
+    ]
+    distinct = rows.dropDuplicates().repartition("itemid")
+    w = Window.partitionBy("itemid", *[k for k in keys if k != "itemid"]).orderBy(*order)
+    return distinct.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def clean_snapshot(snapshots: DataFrame, registry: DataFrame) -> DataFrame:

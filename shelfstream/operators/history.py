@@ -48,7 +48,8 @@ def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] =
     """
     day_lookup = F.broadcast(days.select("snapshot_date", "day_idx"))
     rows = listings.join(day_lookup, "snapshot_date", "inner")
-    w = Window.partitionBy("itemid").orderBy("day_idx")
+    # Ordered by date (day_idx follows it), which cleaned listings are already sorted by.
+    w = Window.partitionBy("itemid").orderBy("snapshot_date")
     attrs = _attrs(tracked)
     prev_idx = F.lag("day_idx").over(w)
     starts = prev_idx.isNull() | (prev_idx != F.col("day_idx") - 1) | ~F.lag(attrs).over(w).eqNullSafe(attrs)

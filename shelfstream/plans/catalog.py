@@ -16,7 +16,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfstream.functions import SHOP_UTC_OFFSET_HOURS
 from shelfstream.operators import cleaning, history, mart, normalize, quality, reports, sales
@@ -79,12 +78,14 @@ class Catalog:
 
     @cached_property
     def days(self) -> DataFrame:
-        """Accepted days numbered in date order, as a small local relation."""
-        schema = T.StructType(
-            [T.StructField("snapshot_date", T.DateType()), T.StructField("day_idx", T.IntegerType())]
-        )
-        rows = [(d, i + 1) for i, d in enumerate(self.accepted_dates)]
-        return self.spark.createDataFrame(rows, schema)
+        """Accepted days numbered in date order, as a small relation built in the JVM."""
+        dates = self.accepted_dates
+        if not dates:
+            return self.spark.range(0).select(
+                F.lit(None).cast("date").alias("snapshot_date"), F.lit(None).cast("int").alias("day_idx")
+            )
+        exploded = self.spark.range(1).select(F.posexplode(F.array(*[F.lit(d) for d in dates])))
+        return exploded.select(F.col("col").alias("snapshot_date"), (F.col("pos") + 1).cast("int").alias("day_idx"))
 
     @property
     def baseline_date(self):

@@ -26,6 +26,7 @@ Loading every accepted day in date order yields the same history as the one-pass
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,19 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
+def run_concurrently(*tasks):
+    """Run independent Spark actions (writes to different tables) as concurrent jobs; returns their results.
+
+    Spark schedules jobs submitted from several driver threads side by side, so small
+    per-table writes share the cluster instead of queueing one after another.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _as_date(day) -> dt.date:
     if isinstance(day, dt.datetime):
         return day.date()
@@ -147,12 +161,12 @@ class Warehouse:
         """Replace day D's expirations and open-version snapshot; returns (expired, opened) counts."""
         d = F.lit(_as_date(day))
         obs_e, obs_c = Observation("expired"), Observation("current")
-        expired.select(*HISTORY_COLUMNS).drop("expiration_date").observe(obs_e, F.count(F.lit(1)).alias("n")).write.mode(
-            "overwrite"
-        ).format(self.fmt).save(self.closed_path(day))
-        current.select(*HISTORY_COLUMNS).observe(obs_c, F.count_if(F.col("start_date") == d).alias("n")).write.mode(
-            "overwrite"
-        ).format(self.fmt).save(self.current_path(day))
+        run_concurrently(
+            lambda: expired.select(*HISTORY_COLUMNS).drop("expiration_date").observe(obs_e, F.count(F.lit(1)).alias("n"))
+            .write.mode("overwrite").format(self.fmt).save(self.closed_path(day)),
+            lambda: current.select(*HISTORY_COLUMNS).observe(obs_c, F.count_if(F.col("start_date") == d).alias("n"))
+            .write.mode("overwrite").format(self.fmt).save(self.current_path(day)),
+        )
         return int(obs_e.get["n"]), int(obs_c.get["n"])
 
     def gone_path(self, day) -> str:
@@ -263,10 +277,13 @@ def _day_facts(wh: Warehouse, day, opened: DataFrame, expired: DataFrame, baseli
 
 def _extend_mart(wh: Warehouse, day, opened: DataFrame, facts: DataFrame, lag_days: int) -> dict:
     d = _as_date(day)
-    counts = {}
-    for name in mart.DIMENSIONS:
-        counts[name] = wh.append_absent(name, mart.dimension(opened, name))
-    counts["daily_sale_fact"] = wh.replace_facts(d - dt.timedelta(days=lag_days), facts)
+    names = list(mart.DIMENSIONS)
+    results = run_concurrently(
+        *[lambda n=n: wh.append_absent(n, mart.dimension(opened, n)) for n in names],
+        lambda: wh.replace_facts(d - dt.timedelta(days=lag_days), facts),
+    )
+    counts = dict(zip(names, results[:-1]))
+    counts["daily_sale_fact"] = results[-1]
     return counts
 
 
@@ -439,21 +456,25 @@ def build_mart(wh: Warehouse, history: DataFrame, days: DataFrame, baseline, lag
     covers, so building twice, or after loading the same days one by one, gives the same tables.
     """
     h = history.persist()
-    for name in mart.DIMENSIONS:
-        wh.append_absent(name, mart.dimension(h, name))
     facts = sales.daily_sales(h, baseline, lag_days)
-    wh.write_facts(facts)
+    run_concurrently(
+        *[lambda n=n: wh.append_absent(n, mart.dimension(h, n)) for n in mart.DIMENSIONS],
+        lambda: wh.write_facts(facts),
+    )
     wh.append_absent("time_dim", mart.time_dim(days, lag_days))
     h.unpersist()
     return table_sizes(wh)
 
 
 def table_sizes(wh: Warehouse) -> DataFrame:
-    rows = []
-    for name in mart.MART_TABLES:
+    """Rows held by each mart table (counted concurrently)."""
+
+    def size(name):
         t = wh.mart_table(name)
-        rows.append((name, t.count() if t is not None else 0))
-    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        return t.count() if t is not None else 0
+
+    counts = run_concurrently(*[lambda n=n: size(n) for n in mart.MART_TABLES])
+    return wh.spark.createDataFrame(list(zip(mart.MART_TABLES, counts)), "table_name string, row_count bigint")
 
 
 def missing_fact_keys(wh: Warehouse) -> DataFrame:

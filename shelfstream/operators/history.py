@@ -29,6 +29,16 @@ def accepted_days(gate: DataFrame) -> DataFrame:
     return days.withColumn("day_idx", F.row_number().over(Window.orderBy("snapshot_date")).cast("int"))
 
 
+def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row with the greatest ``order`` per key (top-1).
+
+    ``row_number() == 1`` lets Spark keep one row per key and map task before the shuffle
+    (a window group limit), so a key with many rows never travels whole.
+    """
+    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _attrs(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 

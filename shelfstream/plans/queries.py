@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators import cleaning, history as hist, mart, pages, quality, reports, sales
+from shelfstream.operators.integrity import integrity_checks
+from shelfstream.operators.joins import rows_absent as absent_rows
+from shelfstream.operators.normalize import normalize_listings as project_listings
+from shelfstream.plans.jobs import pending_days
+from shelfstream.schemas import PRODUCT_TUPLE
 from shelfstream.sources import tables
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import TRACKED
@@ -41,10 +46,8 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row projected to the 25 tracked attributes (duplicates kept)."""
-    from shelfstream.operators.normalize import normalize_listings as project
-
     cat = Catalog(spark, data_dir)
-    return project(cat.snapshots, cat.utc_offset_hours)
+    return project_listings(cat.snapshots, cat.utc_offset_hours)
 
 
 def tag_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,15 +257,12 @@ def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_absent(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Product tuples of versions opened on or after a day that the earlier product dimension lacks."""
-    from shelfstream.operators.joins import rows_absent as absent
-    from shelfstream.schemas import PRODUCT_TUPLE
-
     cat = Catalog(spark, data_dir)
     d = F.lit(day or _latest_accepted(cat)).cast("date")
     h = cat.history
     target = mart.dimension(h.where(F.col("start_date") < d), "product_dim")
     batch = h.where(F.col("start_date") >= d)
-    return absent(batch, target, PRODUCT_TUPLE)
+    return absent_rows(batch, target, PRODUCT_TUPLE)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +305,6 @@ def pending_dates(spark: SparkSession, data_dir: str, loaded_until=None) -> Data
     cat = Catalog(spark, data_dir)
     k = loaded_until or _middle_accepted(cat)
     loaded = mart.time_dim(cat.days.where(F.col("snapshot_date") <= _on_day(k)), cat.lag_days)
-    from shelfstream.plans.jobs import pending_days
-
     return pending_days(cat.days, loaded, cat.lag_days)
 
 
@@ -416,8 +414,6 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the history and mart invariants (all expected to be 0)."""
-    from shelfstream.operators.integrity import integrity_checks
-
     cat = Catalog(spark, data_dir)
     dims = {n: cat.dimension(n) for n in mart.MART_TABLES if n != "daily_sale_fact"}
     return integrity_checks(cat.history, cat.accepted_listings, cat.facts, dims)

@@ -37,6 +37,7 @@ from shelfstream.operators import mart, quality, sales
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
 from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS
+from shelfstream.sources.files import write_report_csv
 
 LOAD_LOG_SCHEMA = T.StructType(
     [
@@ -90,7 +91,7 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         if not self.exists(path):
             return None
         return self.spark.read.format(self.fmt).load(path)
@@ -241,8 +242,6 @@ class Warehouse:
         return self.path("reports", "completeness", f"snapshot_date={_as_date(day)}")
 
     def write_report(self, day, report: DataFrame) -> str:
-        from shelfstream.sources.files import write_report_csv
-
         return write_report_csv(report, self.report_path(day))
 
 

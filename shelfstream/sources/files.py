@@ -218,3 +218,12 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of a written report, as text columns."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_CSV_COLUMNS])
     return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read a merged daily snapshot: JSON array files (pretty-printed or not), one row per item.
+
+    Declared schema (no inference), ``multiLine`` parsing and ``FAILFAST``, so a truncated
+    file fails instead of yielding an all-null row.  Any Hadoop-compatible URI works.
+    """
+    return spark.read.schema(STAGED_ITEM).option("multiLine", True).option("mode", "FAILFAST").json(path)

@@ -91,3 +91,13 @@ def test_compaction_and_replica(spark):
     b = open(os.path.join(dst, "2024/12/5/testshop.7001.json"), "rb").read()
     assert a == b
     assert not os.path.exists(os.path.join(dst, "2024/12/6"))
+
+
+def test_read_snapshot_multiline_array(spark):
+    root = new_workspace(spark, "test-multiline")
+    os.makedirs(root, exist_ok=True)
+    # Made-up listings written as a pretty-printed array.
+    with open(os.path.join(root, "snapshot.json"), "w", encoding="utf-8") as f:
+        json.dump([{"itemid": 1, "shopid": 7001, "name": "Bàn phím"}, {"itemid": 2, "shopid": 7001}], f, indent=2, ensure_ascii=False)
+    rows = files.read_snapshot(spark, os.path.join(root, "snapshot.json")).collect()
+    assert sorted((r.itemid, r.name) for r in rows) == [(1, "Bàn phím"), (2, None)]

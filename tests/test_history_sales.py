@@ -136,3 +136,10 @@ def test_previous_and_last_closed_version(catalog):
     assert prev[(2, D2)] == D1 and prev[(3, D3)] is None
     closed = {(r.itemid, r.start_date): r.closed_expiration_date for r in sales.last_closed_version(catalog.history).collect()}
     assert closed[(3, D3)] == D2
+
+
+def test_latest_per_key(spark):
+    df = spark.createDataFrame(
+        [(1, dt.date(2023, 12, 19)), (3, dt.date(2023, 12, 17)), (2, dt.date(2023, 12, 10))], "id int, exp date"
+    ).withColumn("k", F.lit(1))
+    assert [r.id for r in hist.latest_per_key(df, ["k"], "exp").collect()] == [1]

@@ -315,45 +315,59 @@ def with_day_range(history: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def catalogue_size_by_shop(history: DataFrame, days: DataFrame) -> DataFrame:
-    """Per accepted day and shop: active versions, and listings appearing or disappearing that day."""
+    """Per accepted day and shop: active versions, and listings appearing or disappearing that day.
+
+    One pass over the history: each version is exploded into the accepted days it is valid
+    on plus a start event and (when expired) an end event.  Per listing and day the events
+    are folded (partial aggregation), then counted per shop and day.  A listing counts as
+    appeared when a version starts and none ends that day, disappeared when one ends and none
+    starts; each is attributed to the shop of its starting or ending version.
+    """
     ranged = with_day_range(history, days)
-    idx = F.broadcast(days.select("snapshot_date", "day_idx"))
-    active = (
-        ranged.select("shopid", F.explode(F.sequence("_start_idx", F.col("_end_idx") - 1)).alias("day_idx"))
-        .groupBy("day_idx", "shopid")
-        .agg(F.count(F.lit(1)).alias("active"))
-        .join(idx, "day_idx")
-        .drop("day_idx")
-    )
-    events = history.select(
-        "itemid", "shopid", F.col("start_date").alias("snapshot_date"), F.lit(1).alias("_s"), F.lit(0).alias("_e")
-    ).unionByName(
-        history.where(F.col("current_flag") == EXPIRED).select(
-            "itemid", "shopid", F.col("expiration_date").alias("snapshot_date"), F.lit(0).alias("_s"), F.lit(1).alias("_e")
-        )
-    )
-    per_listing = events.groupBy("snapshot_date", "itemid").agg(
-        F.max("_s").alias("_s"),
-        F.max("_e").alias("_e"),
-        F.max_by("shopid", F.col("_s")).alias("shopid"),
-    )
-    flows = per_listing.groupBy("snapshot_date", "shopid").agg(
-        F.count_if((F.col("_s") == 1) & (F.col("_e") == 0)).alias("appeared"),
-        F.count_if((F.col("_e") == 1) & (F.col("_s") == 0)).alias("disappeared"),
-        F.max("_e").alias("_any_end"),
-    )
-    flows = flows.join(F.broadcast(days.select("snapshot_date")), "snapshot_date", "left_semi")
-    return (
-        active.join(flows, ["snapshot_date", "shopid"], "full")
-        .where(F.col("active").isNotNull() | (F.col("_any_end") == 1))
-        .select(
-            "snapshot_date",
-            "shopid",
-            F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
-            F.coalesce("appeared", F.lit(0)).cast("bigint").alias("appeared"),
-            F.coalesce("disappeared", F.lit(0)).cast("bigint").alias("disappeared"),
+    event = "struct<day_idx:int,kind:string>"
+    active = F.transform(
+        F.sequence("_start_idx", F.col("_end_idx") - 1),
+        lambda i: F.struct(i.cast("int").alias("day_idx"), F.lit("a").alias("kind")),
+    )
+    start = F.array(F.struct(F.col("_start_idx").cast("int").alias("day_idx"), F.lit("s").alias("kind")))
+    end = F.when(
+        F.col("current_flag") == EXPIRED,
+        F.array(F.struct(F.col("_end_idx").cast("int").alias("day_idx"), F.lit("e").alias("kind"))),
+    ).otherwise(F.array().cast(f"array<{event}>"))
+    events = ranged.select("itemid", "shopid", F.explode(F.concat(active, start, end)).alias("ev")).select(
+        "itemid", "shopid", "ev.day_idx", "ev.kind"
+    )
+    kind = F.col("kind")
+    per_listing = events.groupBy("day_idx", "itemid").agg(
+        F.count_if(kind == "a").alias("_active"),
+        F.max_by("shopid", (kind == "a").cast("int")).alias("_active_shop"),
+        F.max((kind == "s").cast("int")).alias("_s"),
+        F.max_by("shopid", (kind == "s").cast("int")).alias("_s_shop"),
+        F.max((kind == "e").cast("int")).alias("_e"),
+        F.max_by("shopid", (kind == "e").cast("int")).alias("_e_shop"),
+    )
+    measures = F.array(
+        F.struct(F.col("_active_shop").alias("shopid"), F.col("_active").alias("active"), F.lit(0).alias("appeared"),
+                 F.lit(0).alias("disappeared"), (F.col("_active") > 0).alias("keep")),
+        F.struct(F.col("_s_shop").alias("shopid"), F.lit(0).alias("active"),
+                 ((F.col("_s") == 1) & (F.col("_e") == 0)).cast("int").alias("appeared"), F.lit(0).alias("disappeared"),
+                 ((F.col("_s") == 1) & (F.col("_e") == 0)).alias("keep")),
+        F.struct(F.col("_e_shop").alias("shopid"), F.lit(0).alias("active"), F.lit(0).alias("appeared"),
+                 ((F.col("_e") == 1) & (F.col("_s") == 0)).cast("int").alias("disappeared"),
+                 (F.col("_e") == 1).alias("keep")),
+    )
+    per_shop = (
+        per_listing.select("day_idx", F.explode(measures).alias("m"))
+        .where("m.keep")
+        .groupBy("day_idx", "m.shopid")
+        .agg(
+            F.sum("m.active").cast("bigint").alias("active"),
+            F.sum("m.appeared").cast("bigint").alias("appeared"),
+            F.sum("m.disappeared").cast("bigint").alias("disappeared"),
         )
     )
+    idx = F.broadcast(days.select("snapshot_date", "day_idx"))
+    return per_shop.join(idx, "day_idx").select("snapshot_date", "shopid", "active", "appeared", "disappeared")
 
 
 def dormant_listings(history: DataFrame, facts: DataFrame, days: DataFrame) -> DataFrame:

@@ -16,11 +16,16 @@ ERROR = "Error"
 CLOSED_TOTAL = -1
 
 
-def count_by_shop(snapshots: DataFrame) -> DataFrame:
-    """Collected rows per day and shop, duplicates included, and distinct listings."""
+def count_by_shop(snapshots: DataFrame, with_distinct: bool = True) -> DataFrame:
+    """Collected rows per day and shop, duplicates included, and distinct listings.
+
+    ``with_distinct=False`` leaves ``distinct_items`` null and needs a single partially
+    aggregated shuffle instead of the two a distinct count takes.
+    """
+    distinct = F.countDistinct("itemid") if with_distinct else F.lit(None).cast("bigint")
     return snapshots.groupBy("snapshot_date", "shopid").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("itemid").alias("distinct_items"),
+        distinct.alias("distinct_items"),
     )
 
 
@@ -44,13 +49,13 @@ def shop_day_grid(registry: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(snapshots: DataFrame, totals: DataFrame, registry: DataFrame) -> DataFrame:
+def pair_counts(snapshots: DataFrame, totals: DataFrame, registry: DataFrame, with_distinct: bool = True) -> DataFrame:
     """Each registered shop's expected total next to its collected row and distinct listing counts.
 
     ``total_items`` is null when the shop has no total row; counts are 0 when nothing was
     collected.  Totals rows repeated for a shop and day are copies, so one is kept.
     """
-    counts = count_by_shop(snapshots.select("snapshot_date", "shopid", "itemid"))
+    counts = count_by_shop(snapshots.select("snapshot_date", "shopid", "itemid"), with_distinct)
     return pair_with_counts(counts, totals, registry)
 
 
@@ -68,7 +73,10 @@ def pair_with_counts(counts: DataFrame, totals: DataFrame, registry: DataFrame)
             "shop_name",
             "total_items",
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("crawled_items"),
-            F.coalesce("distinct_items", F.lit(0)).cast("bigint").alias("distinct_items"),
+            F.when(F.col("rows").isNull(), F.lit(0).cast("bigint"))
+            .otherwise(F.col("distinct_items"))
+            .cast("bigint")
+            .alias("distinct_items"),
         )
     )
 
@@ -106,27 +114,26 @@ def classify_completeness(pairs: DataFrame, threshold: float = 0.99) -> DataFram
 
 
 def reconcile_counts(
-    snapshots: DataFrame, totals: DataFrame, registry: DataFrame, threshold: float = 0.99
+    snapshots: DataFrame, totals: DataFrame, registry: DataFrame, threshold: float = 0.99, with_distinct: bool = True
 ) -> DataFrame:
     """The completeness report: one row per snapshot day with totals and registered shop."""
-    return classify_completeness(pair_counts(snapshots, totals, registry), threshold).select(*REPORT_COLUMNS)
+    pairs = pair_counts(snapshots, totals, registry, with_distinct)
+    return classify_completeness(pairs, threshold).select(*REPORT_COLUMNS)
 
 
-def completeness_gate(report: DataFrame, snapshots: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per snapshot day: accepted when every registered shop is ``Success`` and the day has rows of a registered shop."""
-    lookup = broadcast_if_small(registry_names(registry).select("shopid"))
-    has_rows = (
-        snapshots.select("snapshot_date", "shopid")
-        .join(lookup, "shopid", "left_semi")
-        .groupBy("snapshot_date")
-        .agg(F.lit(True).alias("has_rows"))
-    )
+def completeness_gate(report: DataFrame) -> DataFrame:
+    """Per snapshot day: accepted when every registered shop is ``Success`` and the day has rows of a registered shop.
+
+    Both conditions come from the report itself (its rows are the registered shops), so the
+    gate needs no second pass over the snapshots.  A ``Check`` shop reports -1 rows and fails.
+    """
     per_day = report.groupBy("snapshot_date").agg(
         F.count_if(F.col("status") != SUCCESS).alias("failed_shops"),
+        F.max("crawled_items").alias("_most_rows"),
     )
-    return per_day.join(has_rows, "snapshot_date", "left").select(
+    return per_day.select(
         "snapshot_date",
-        ((F.col("failed_shops") == 0) & F.coalesce(F.col("has_rows"), F.lit(False))).alias("accepted"),
+        ((F.col("failed_shops") == 0) & (F.coalesce(F.col("_most_rows"), F.lit(0)) > 0)).alias("accepted"),
         F.col("failed_shops").cast("bigint").alias("failed_shops"),
     )
 

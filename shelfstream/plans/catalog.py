@@ -69,7 +69,9 @@ class Catalog:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return quality.completeness_gate(self.report, self.snapshots, self.registry)
+        """Accepted days; built from row counts only (the gate needs no distinct counts)."""
+        lean = quality.reconcile_counts(self.snapshots, self.totals, self.registry, self.threshold, with_distinct=False)
+        return quality.completeness_gate(lean)
 
     @cached_property
     def accepted_dates(self) -> list:

@@ -387,7 +387,7 @@ def load_day(
     day_totals = totals.where(F.col("snapshot_date") == F.lit(d))
     report = quality.reconcile_counts(day_rows, day_totals, registry, threshold).persist()
     wh.write_report(d, report)
-    gate = quality.completeness_gate(report, day_rows, registry)
+    gate = quality.completeness_gate(report)
     accepted = gate.where("accepted").count() > 0
     report.unpersist()
     empty = spark.createDataFrame([], sales_fact_schema())

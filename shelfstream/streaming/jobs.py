@@ -164,8 +164,8 @@ class SnapshotIngest:
         staged, totals = self.staged(changed_days), self.totals(changed_days)
         if staged is None or totals is None:
             return
-        report = quality.reconcile_counts(staged, totals, self.registry, self.threshold)
-        gate = quality.completeness_gate(report, staged, self.registry)
+        report = quality.reconcile_counts(staged, totals, self.registry, self.threshold, with_distinct=False)
+        gate = quality.completeness_gate(report)
         now_accepted = {r[0] for r in gate.where("accepted").select("snapshot_date").collect()}
         loaded = self.wh.loaded_days()
         changed = set(changed_days)

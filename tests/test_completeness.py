@@ -32,10 +32,8 @@ def test_statuses(spark):
 def test_gate_needs_every_shop_and_some_rows(spark):
     d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
     report = spark.createDataFrame(
-        [(d1, 1, "Success"), (d1, 2, "Success"), (d2, 1, "Success"), (d2, 2, "Check"), (d3, 1, "Success")],
-        "snapshot_date date, shop_id bigint, status string",
+        [(d1, 1, "Success", 5), (d1, 2, "Success", 3), (d2, 1, "Success", 4), (d2, 2, "Check", -1), (d3, 1, "Success", 0)],
+        "snapshot_date date, shop_id bigint, status string, crawled_items bigint",
     )
-    snaps = spark.createDataFrame([(d1, 1), (d2, 1)], "snapshot_date date, shopid bigint")
-    registry = spark.createDataFrame([(1, "a"), (2, "b")], "shop_id bigint, name string")
-    gate = {r.snapshot_date: (r.accepted, r.failed_shops) for r in completeness_gate(report, snaps, registry).collect()}
+    gate = {r.snapshot_date: (r.accepted, r.failed_shops) for r in completeness_gate(report).collect()}
     assert gate == {d1: (True, 0), d2: (False, 1), d3: (False, 0)}

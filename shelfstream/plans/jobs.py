@@ -41,7 +41,7 @@ def seed_warehouse(cat: Catalog, root: str, until=None, with_mart: bool = True)
     wh_mod.seed_history(wh, history, days)
     if with_mart:
         day_rows = cat.days.where(F.col("snapshot_date") <= F.lit(days[-1]))
-        wh_mod.build_mart(wh, wh.history(days[-1]), day_rows, cat.baseline_date, cat.lag_days)
+        wh_mod.build_mart(wh, wh.history(days[-1]), day_rows, cat.baseline_date, cat.lag_days, report_sizes=False)
     return wh
 
 

@@ -323,6 +323,7 @@ def apply_day(
         prior = wh.open_versions(before[-1])
         changes, _ = hist.incremental_merge(prior, listings, d, null_safe=null_safe)
         changes = changes.persist()
+        changes.count()  # fill the cache once before the concurrent writes read it
         expired = changes.where(F.col("current_flag") == EXPIRED)
         opened = changes.where(F.col("current_flag") == CURRENT)
         gone = expired.select("itemid", "start_date").withColumn("_gone", F.lit(True))
@@ -432,29 +433,33 @@ def seed_history(wh: Warehouse, history: DataFrame, days: list, mode: str = "bac
         return
     last = _as_date(days[-1])
     h = history.persist()
-    (
-        h.where(F.col("current_flag") == EXPIRED)
+    h.count()  # fill the cache once before the concurrent writes read it
+    latest = h.groupBy("itemid").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col("start_date")).alias("_v"))
+    run_concurrently(
+        lambda: h.where(F.col("current_flag") == EXPIRED)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("expiration_date")
         .format(wh.fmt)
-        .save(wh.path("history", "closed"))
+        .save(wh.path("history", "closed")),
+        lambda: h.where(F.col("current_flag") == CURRENT).write.mode("overwrite").format(wh.fmt).save(wh.current_path(last)),
+        lambda: wh.write_gone(last, latest.select("_v.*").where(F.col("current_flag") == EXPIRED)),
     )
-    h.where(F.col("current_flag") == CURRENT).write.mode("overwrite").format(wh.fmt).save(wh.current_path(last))
-    latest = h.groupBy("itemid").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col("start_date")).alias("_v"))
-    wh.write_gone(last, latest.select("_v.*").where(F.col("current_flag") == EXPIRED))
     opened = {r[0]: r[1] for r in h.groupBy("start_date").count().collect()}
     h.unpersist()
     wh.write_load_logs([(_as_date(d), mode, opened.get(_as_date(d), 0), None, None, None, None) for d in days])
 
 
-def build_mart(wh: Warehouse, history: DataFrame, days: DataFrame, baseline, lag_days: int = 1) -> DataFrame:
+def build_mart(
+    wh: Warehouse, history: DataFrame, days: DataFrame, baseline, lag_days: int = 1, report_sizes: bool = True
+) -> DataFrame | None:
     """Write the five dimensions and the fact from a full history; returns each table's row count.
 
     Dimension rows are appended only when absent and the fact replaces the reporting days it
     covers, so building twice, or after loading the same days one by one, gives the same tables.
     """
     h = history.persist()
+    h.count()  # fill the cache once before the concurrent writes read it
     facts = sales.daily_sales(h, baseline, lag_days)
     run_concurrently(
         *[lambda n=n: wh.append_absent(n, mart.dimension(h, n)) for n in mart.DIMENSIONS],
@@ -462,7 +467,7 @@ def build_mart(wh: Warehouse, history: DataFrame, days: DataFrame, baseline, lag
     )
     wh.append_absent("time_dim", mart.time_dim(days, lag_days))
     h.unpersist()
-    return table_sizes(wh)
+    return table_sizes(wh) if report_sizes else None
 
 
 def table_sizes(wh: Warehouse) -> DataFrame:

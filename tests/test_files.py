@@ -42,7 +42,7 @@ def test_reader_takes_both_layouts_and_empty_files(spark):
     root = new_workspace(spark, "test-layouts")
     folder = os.path.join(root, "2024", "12", "5")
     os.makedirs(folder)
-    item = {"itemid": 1, "shopid": 7001, "name": "x", "historical_sold": 3}
+    item = {"itemid": 1, "shopid": 7001, "name": "x", "historical_sold": 3}  # made up for the test
     with open(os.path.join(folder, "a.json"), "w") as f:
         f.write(json.dumps([item, item]))
     with open(os.path.join(folder, "b.json"), "w") as f:

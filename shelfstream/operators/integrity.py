@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.mart import missing_keys
+from shelfstream.operators.reports import with_day_range
 from shelfstream.schemas import CURRENT, TRACKED
 
 
@@ -33,10 +34,14 @@ def integrity_checks(
     invalid = history.where(~(F.col("start_date") < F.col("expiration_date")))
 
     days = listings.select("snapshot_date").distinct()
+    numbered = days.select("snapshot_date", F.dense_rank().over(Window.orderBy("snapshot_date")).alias("day_idx"))
     attrs = F.struct(*[F.col(c) for c in TRACKED])
+    # Each version is expanded to the accepted days it is valid on (an equi-join, no range join).
     valid_on = (
-        history.join(F.broadcast(days), (F.col("start_date") <= F.col("snapshot_date")) & (F.col("snapshot_date") < F.col("expiration_date")))
-        .select("snapshot_date", "itemid", attrs.alias("_h"))
+        with_day_range(history, numbered)
+        .select("itemid", attrs.alias("_h"), F.explode(F.sequence("_start_idx", F.col("_end_idx") - 1)).alias("day_idx"))
+        .join(F.broadcast(numbered), "day_idx")
+        .select("snapshot_date", "itemid", "_h")
     )
     snap = listings.select("snapshot_date", "itemid", attrs.alias("_s"))
     mismatch = valid_on.join(snap, ["snapshot_date", "itemid"], "full").where(

@@ -17,6 +17,7 @@ from shelfstream.operators.joins import rows_absent as absent_rows
 from shelfstream.operators.normalize import normalize_listings as project_listings
 from shelfstream.plans.jobs import pending_days
 from shelfstream.schemas import PRODUCT_TUPLE
+from shelfstream.session import checkpoint_root
 from shelfstream.sources import tables
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import TRACKED
@@ -413,10 +414,17 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of the history and mart invariants (all expected to be 0)."""
+    """Violation counts of the history and mart invariants (all expected to be 0).
+
+    The history feeds every check, so it is written once to the checkpoint folder and read
+    back by all of them instead of being recomputed per branch.
+    """
     cat = Catalog(spark, data_dir)
-    dims = {n: cat.dimension(n) for n in mart.MART_TABLES if n != "daily_sale_fact"}
-    return integrity_checks(cat.history, cat.accepted_listings, cat.facts, dims)
+    checkpoint_root(spark)
+    history = cat.history.checkpoint(eager=True)
+    facts = sales.daily_sales(history, cat.baseline_date, cat.lag_days)
+    dims = {n: (cat.dimension(n) if n == "time_dim" else mart.dimension(history, n)) for n in mart.MART_TABLES if n != "daily_sale_fact"}
+    return integrity_checks(history, cat.accepted_listings, facts, dims)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,14 @@ def local_session(cores: int | str = 8, shuffle_partitions: int | None = None, a
     return spark
 
 
+def cluster_session(app: str = "shelfstream") -> SparkSession:
+    """The session of a submitted application (master and resources come from spark-submit), with the job settings."""
+    builder = SparkSession.builder.appName(app)
+    for k, v in DEFAULT_CONF.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

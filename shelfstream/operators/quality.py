@@ -187,7 +187,11 @@ def flag_bad_rows(snapshots: DataFrame, registry: DataFrame, utc_offset_hours: f
     checks = [
         ("unregistered_shop", F.col("_registered").isNull()),
         ("rating_missing", F.col("item_rating").isNull() | F.col("item_rating.rating_star").isNull()),
-        ("rating_counts_short", F.size(F.col("item_rating.rating_count")) < 6),
+        # A missing array is not a short one (guarded so the result does not depend on ANSI mode).
+        (
+            "rating_counts_short",
+            F.when(F.col("item_rating.rating_count").isNotNull(), F.size(F.col("item_rating.rating_count")) < 6),
+        ),
         ("discount_missing", F.col("raw_discount").isNull()),
         ("image_missing", F.col("image").isNull()),
         ("created_after_snapshot", local_date("ctime", utc_offset_hours) > F.col("snapshot_date")),

@@ -23,3 +23,20 @@ def test_query_matches_reference_sql(spark, folder, name):
     got = spark_rows(df)
     want = duck_rows(duck_connection(folder), BY_QUERY[name], df.columns)
     assert got == want, diff_summary(got, want)
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_listings", "quarantine_bad_rows", "late_staged_files", "backfill_history", "select_responses"]
+)
+def test_results_do_not_depend_on_session_settings(spark, small_dir, name):
+    """Dates are shop-local by arithmetic and arrays are guarded, so ANSI mode and the session zone do not matter."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = getattr(queries, name)(spark, small_dir)
+        got = spark_rows(df)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == duck_rows(duck_connection(small_dir), BY_QUERY[name], df.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions import week_start
+from shelfstream.functions.columns import PRICE_SCALE
 from shelfstream.operators.cleaning import registry_names
 from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import EXPIRED
@@ -384,6 +385,112 @@ def dormant_listings(history: DataFrame, facts: DataFrame, days: DataFrame) -> D
     return still.join(sold, "itemid", "left_anti").select("itemid", "shopid", "days_listed")
 
 
+def shop_stock_value(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Per accepted day and shop: active listings, units in stock and their value at the current price.
+
+    Each version adds its listing, stock and value on its first accepted day and removes them
+    on its expiry day, so the history is read once with two events per version instead of one
+    row per listing and day.  Events are summed per shop and day (partial aggregation before
+    the shuffle), carried forward with a running sum per shop (rows bounded by the number of
+    days) and spread over the days up to the shop's next event.  Values are summed in exact
+    units of the raw price, so removing a version leaves no rounding residue.  Unknown stock
+    or price counts as zero.
+    """
+    ranged = with_day_range(history, days)
+    exact = "decimal(38,0)"
+    units = F.coalesce(F.col("stock"), F.lit(0)).cast("bigint")
+    value = F.coalesce(
+        F.col("stock").cast(exact) * F.round(F.col("current_price") * PRICE_SCALE).cast(exact), F.lit(0).cast(exact)
+    )
+
+    def event(idx, sign):
+        return F.struct(
+            F.col(idx).cast("int").alias("day_idx"),
+            F.lit(sign).cast("bigint").alias("listings"),
+            (units * sign).alias("units"),
+            (value * sign).cast(exact).alias("value"),
+        )
+
+    events = ranged.select("shopid", F.explode(F.array(event("_start_idx", 1), event("_end_idx", -1))).alias("ev"))
+    deltas = events.groupBy("shopid", "ev.day_idx").agg(
+        F.sum("ev.listings").alias("d_listings"), F.sum("ev.units").alias("d_units"), F.sum("ev.value").alias("d_value")
+    )
+    by_shop = Window.partitionBy("shopid").orderBy("day_idx")
+    upto = by_shop.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = deltas.select(
+        "shopid",
+        "day_idx",
+        F.sum("d_listings").over(upto).alias("listings"),
+        F.sum("d_units").over(upto).alias("units"),
+        F.sum("d_value").over(upto).alias("value"),
+        F.lead("day_idx").over(by_shop).alias("_next"),
+    ).where(F.col("listings") > 0)
+    spread = levels.select(
+        "shopid",
+        F.explode(F.sequence("day_idx", F.coalesce(F.col("_next"), F.col("day_idx") + 1) - 1)).alias("day_idx"),
+        "listings",
+        "units",
+        "value",
+    )
+    idx = F.broadcast(days.select("snapshot_date", "day_idx"))
+    return spread.join(idx, "day_idx").select(
+        "snapshot_date",
+        "shopid",
+        "listings",
+        "units",
+        (F.col("value").cast("double") / PRICE_SCALE).alias("stock_value"),
+    )
+
+
+def listing_lifetime(history: DataFrame, facts: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per listing over the tracked period.
+
+    First and last accepted day listed, accepted days listed, versions, price changes (a
+    version whose price differs from the version that expired the day it started) and the
+    net units and revenue of its sales facts (zero without any).  History and facts are both
+    grouped by listing, so the join adds no shuffle of its own beyond those aggregates.
+    """
+    ranged = with_day_range(history, days)
+    linked = ranged.select(
+        "itemid",
+        "shopid",
+        "start_date",
+        "_start_idx",
+        "_end_idx",
+        (
+            (F.lag("expiration_date").over(_item_by_start()) == F.col("start_date"))
+            & ~F.lag("current_price").over(_item_by_start()).eqNullSafe(F.col("current_price"))
+        ).alias("_changed"),
+    )
+    per_item = linked.groupBy("itemid").agg(
+        F.max_by("shopid", F.col("start_date")).alias("shopid"),
+        F.min("start_date").alias("first_listed"),
+        (F.max("_end_idx") - 1).cast("int").alias("_last_idx"),
+        F.sum(F.col("_end_idx") - F.col("_start_idx")).cast("int").alias("days_listed"),
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.coalesce(F.col("_changed"), F.lit(False))).alias("price_changes"),
+    )
+    sold = facts.groupBy("itemid").agg(
+        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum("revenue").alias("revenue")
+    )
+    idx = F.broadcast(days.select(F.col("snapshot_date").alias("last_listed"), F.col("day_idx").alias("_last_idx")))
+    return (
+        per_item.join(sold, "itemid", "left")
+        .join(idx, "_last_idx")
+        .select(
+            "itemid",
+            "shopid",
+            "first_listed",
+            "last_listed",
+            "days_listed",
+            "versions",
+            "price_changes",
+            F.coalesce("units_sold", F.lit(0).cast("bigint")).alias("units_sold"),
+            F.coalesce("revenue", F.lit(0).cast("double")).alias("revenue"),
+        )
+    )
+
+
 def item_sales_totals(facts: DataFrame) -> DataFrame:
     """Lifetime sales per listing: facts, units, revenue, first and last sale day, latest shop."""
     return facts.groupBy("itemid").agg(

@@ -397,6 +397,18 @@ def dormant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dormant_listings(cat.history, cat.facts, cat.days)
 
 
+def shop_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units in stock and their value at current price per shop and accepted day."""
+    cat = Catalog(spark, data_dir)
+    return reports.shop_stock_value(cat.history, cat.days)
+
+
+def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: listed span, versions, price changes and units sold over the tracked period."""
+    cat = Catalog(spark, data_dir)
+    return reports.listing_lifetime(cat.history, cat.facts, cat.days)
+
+
 def item_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_sales_totals(Catalog(spark, data_dir).facts)
 

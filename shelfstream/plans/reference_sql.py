@@ -221,6 +221,25 @@ DORMANT_LISTINGS = _q(
     "FROM history h WHERE h.itemid NOT IN (SELECT itemid FROM facts) GROUP BY h.itemid "
     "HAVING COUNT(DISTINCT COALESCE(CAST(h.historical_sold AS VARCHAR), 'null')) = 1"
 )
+SHOP_STOCK_VALUE = _q(
+    "SELECT d.snapshot_date, h.shopid, COUNT(*) AS listings, COALESCE(SUM(h.stock), 0) AS units, "
+    "COALESCE(SUM(h.stock * h.current_price), 0) AS stock_value "
+    "FROM days d JOIN history h ON h.start_date <= d.snapshot_date AND d.snapshot_date < h.expiration_date "
+    "GROUP BY 1, 2"
+)
+LISTING_LIFETIME = _q(
+    "SELECT l.itemid, l.shopid, l.first_listed, a.last_listed, CAST(a.days_listed AS INTEGER) AS days_listed, "
+    "l.versions, l.price_changes, COALESCE(s.units_sold, 0) AS units_sold, COALESCE(s.revenue, 0) AS revenue "
+    "FROM (SELECT itemid, arg_max(shopid, start_date) AS shopid, MIN(start_date) AS first_listed, COUNT(*) AS versions, "
+    "  COUNT(*) FILTER (WHERE prev_exp = start_date AND prev_price IS DISTINCT FROM current_price) AS price_changes "
+    "  FROM (SELECT *, LAG(expiration_date) OVER w AS prev_exp, LAG(current_price) OVER w AS prev_price FROM history "
+    "    WINDOW w AS (PARTITION BY itemid ORDER BY start_date)) GROUP BY itemid) l "
+    "JOIN (SELECT v.itemid, MAX(d.snapshot_date) AS last_listed, COUNT(*) AS days_listed FROM days d "
+    "  JOIN history v ON v.start_date <= d.snapshot_date AND d.snapshot_date < v.expiration_date GROUP BY v.itemid) a "
+    "  ON a.itemid = l.itemid "
+    "LEFT JOIN (SELECT itemid, SUM(quantity) AS units_sold, SUM(revenue) AS revenue FROM facts GROUP BY itemid) s "
+    "  ON s.itemid = l.itemid"
+)
 LOAD_COUNTS = _q(
     "SELECT d.snapshot_date, "
     "(SELECT COUNT(*) FROM history WHERE start_date = d.snapshot_date) AS versions_opened, "
@@ -292,6 +311,8 @@ BY_QUERY = {
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS,
     "catalogue_size_by_shop": CATALOGUE_SIZE_BY_SHOP,
     "dormant_listings": DORMANT_LISTINGS,
+    "shop_stock_value": SHOP_STOCK_VALUE,
+    "listing_lifetime": LISTING_LIFETIME,
     "load_counts": LOAD_COUNTS,
     "pending_dates": PENDING_DATES,
     "shop_rating_changes": SHOP_RATING_CHANGES,

@@ -15,6 +15,8 @@ CORE = [
     "top_items_by_revenue",
     "moving_average_sales",
     "catalogue_size_by_shop",
+    "shop_stock_value",
+    "listing_lifetime",
     "snapshot_from_captures",
 ]
 

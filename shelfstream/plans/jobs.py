@@ -130,6 +130,17 @@ def daily_fold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_history(cat, new_workspace(spark, "fold")).history()
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log after loading every accepted day one at a time.
+
+    The first day is the initial load (versions opened, no change summary); every later day
+    is an incremental load recording its versions opened and its change summary (changed
+    rows, expirations, inserts, net new listings), as the daily load wrote them.
+    """
+    cat = Catalog(spark, data_dir)
+    return fold_history(cat, new_workspace(spark, "load-log")).load_log()
+
+
 def write_report_csv(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """A day's completeness report (default: the latest snapshot day) written as CSV and read back."""
     cat = Catalog(spark, data_dir)

@@ -240,6 +240,16 @@ LISTING_LIFETIME = _q(
     "LEFT JOIN (SELECT itemid, SUM(quantity) AS units_sold, SUM(revenue) AS revenue FROM facts GROUP BY itemid) s "
     "  ON s.itemid = l.itemid"
 )
+LOAD_LOG = _q(
+    "SELECT d.snapshot_date, CASE WHEN d.day_idx = 1 THEN 'initial' ELSE 'incremental' END AS mode, "
+    "(SELECT COUNT(*) FROM history h WHERE h.start_date = d.snapshot_date) AS rows_loaded, "
+    "CASE WHEN d.day_idx > 1 THEN o.n + e.n END AS total, CASE WHEN d.day_idx > 1 THEN e.n END AS expired, "
+    "CASE WHEN d.day_idx > 1 THEN o.n END AS updated, CASE WHEN d.day_idx > 1 THEN o.n - e.n END AS new_items "
+    "FROM days d, "
+    "LATERAL (SELECT COUNT(*) AS n FROM history h WHERE h.start_date = d.snapshot_date) o, "
+    "LATERAL (SELECT COUNT(*) AS n FROM history h WHERE h.current_flag = 'Expired' "
+    "  AND h.expiration_date = d.snapshot_date) e"
+)
 LOAD_COUNTS = _q(
     "SELECT d.snapshot_date, "
     "(SELECT COUNT(*) FROM history WHERE start_date = d.snapshot_date) AS versions_opened, "

@@ -101,8 +101,9 @@ class Warehouse:
 
     # ---- load log -----------------------------------------------------------------------
     def load_log(self) -> DataFrame:
+        """One row per loaded day, in the log's declared column order (the day is its partition)."""
         df = self._read(self.path("loads"))
-        return df if df is not None else self._empty(LOAD_LOG_SCHEMA)
+        return df.select(*LOAD_LOG_SCHEMA.names) if df is not None else self._empty(LOAD_LOG_SCHEMA)
 
     def loaded_days(self) -> list[dt.date]:
         """Days whose history load finished (their log row is written after the history)."""

@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from frames import spark_rows
-from shelfstream.plans import warehouse
+from frames import duck_connection, duck_rows, spark_rows
+from shelfstream.plans import jobs, reference_sql, warehouse
 from shelfstream.plans.catalog import Catalog
 from shelfstream.plans.jobs import fold_history, replay, seed_warehouse
 from shelfstream.schemas import FACT_COLUMNS, HISTORY_COLUMNS
@@ -93,3 +93,24 @@ def test_replay_resumes_and_stops_at_end(spark, cat):
     wh = warehouse.Warehouse(spark, root)
     want = cat.facts.where(F.col("sale_date") < e)
     assert spark_rows(wh.facts(), FACT_COLUMNS) == spark_rows(want, FACT_COLUMNS)
+
+
+def test_load_log_records_each_daily_load(spark, small_dir):
+    """Loading day by day logs the initial load, then each day's change summary as the backfill gives it."""
+    df = jobs.load_log(spark, small_dir)
+    got = spark_rows(df)
+    assert got == duck_rows(duck_connection(small_dir), reference_sql.LOAD_LOG, df.columns)
+    modes = [r.mode for r in df.orderBy("snapshot_date").collect()]
+    assert modes[:1] == ["initial"] and set(modes[1:]) <= {"incremental"}
+
+
+def test_load_log_of_hand_worked_days(spark):
+    from test_history_sales import D1, D2, D3, make_catalog, rows
+
+    wh = fold_history(make_catalog(spark, rows()), new_workspace(spark, "test-load-log"))
+    got = {tuple(r) for r in wh.load_log().collect()}
+    assert got == {
+        (D1, "initial", 5, None, None, None, None),
+        (D2, "incremental", 5, 9, 4, 5, 1),
+        (D3, "incremental", 3, 6, 3, 3, 0),
+    }

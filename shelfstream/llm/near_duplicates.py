@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.filters import mark_members
 from shelfstream.llm.graph import connected_components, local_roots, whole_groups
-from shelfstream.llm.text import mix, ngram_hashes, row_blocks, word_hashes
+from shelfstream.llm.text import distinct, mix, ngram_hashes, row_blocks, word_hashes
 from shelfstream.session import new_workspace
 
 NGRAM = 5
@@ -100,7 +101,7 @@ def _verify(similarity: float, n: int):
             t = t.take(pa.array(np.argsort(np.asarray(t["doc_id"]), kind="stable")))
             words, at = word_hashes(t["text"])
             grams, starts = ngram_hashes(words, at, n)
-            sets = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            sets = [distinct(grams[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
             size = np.array([len(s) for s in sets], np.float64)
             both = _shared(sets)
             linked = both * (1 + similarity) >= similarity * (size[:, None] + size[None, :]) - 1e-9
@@ -160,8 +161,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram:
     size = each.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("words"))
     spread = F.greatest(F.ceil(F.col("n") / LARGE_BLOCK), F.ceil(F.col("words") / BLOCK_WORDS), F.least(F.lit(MOST_SPREAD), F.ceil(F.col("n") / SMALL_BLOCK)))
     blocks = size.select("leader", spread.cast("long").alias("blocks"))
+    candidates = mark_members(docs, members.select("doc_id"), "doc_id", "candidate").where("candidate").drop("candidate")
     placed = (
-        members.join(docs, "doc_id")
+        members.join(candidates, "doc_id")
         .select("doc_id", "copies", "leaders", "text", F.explode("leaders").alias("leader"))
         .join(blocks, "leader")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import near_duplicates, privacy, vectors
+from shelfstream.llm import near_duplicates, privacy, quality, repeats, toxicity, vectors
+from shelfstream.llm.labelled import fold
 from shelfstream.sources.tables import read_table
 
 
@@ -28,3 +29,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(privacy.span_list(base_only=True), 256).alias("base_sha256"),
         privacy.span_list(base_only=False).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labelled documents is held out of training."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    learned = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality.score_quality(documents, learned)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labelled documents is held out of training."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that occur earlier."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2^64, at least ``n`` of each."""
     global _powers, _inverses
     if len(_powers) < n:
@@ -64,7 +64,7 @@ def run_hashes(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _IS_WO
             gap = np.flatnonzero(~inside[raw[end : end + BLOCK_BYTES]])
             end = end + int(gap[0]) + 1 if len(gap) else min(n, end + BLOCK_BYTES)
         block = raw[at:end]
-        powers, inverses = _power_tables(len(block) + 1)
+        powers, inverses = power_tables(len(block) + 1)
         word = inside[block]
         first = word.copy()
         first[1:] &= ~word[:-1]
@@ -114,3 +114,9 @@ def row_blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Itera
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than numpy's hash-based ``unique`` on large arrays."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values

@@ -15,3 +15,13 @@ def mark_members(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFram
     words = used.groupBy(F.shiftright("_h", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_h % 64 as int)))").alias("_bits"))
     marked = df.withColumn("_h", spot).join(F.broadcast(words), F.shiftright("_h", 6) == F.col("_word"), "left")
     return marked.withColumn(flag, F.expr("coalesce((shiftright(_bits, cast(_h % 64 as int)) & 1L) = 1L, false)")).drop("_h", "_word", "_bits")
+
+
+def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in ``ids`` (one column); rows with a null key stay.
+
+    Only rows that may have a partner are shuffled.
+    """
+    marked = mark_members(df, ids, key, "_some")
+    rest = marked.where("_some").join(ids.toDF("_gone"), F.col(key) == F.col("_gone"), "left_anti")
+    return marked.where("not _some").union(rest).drop("_some")

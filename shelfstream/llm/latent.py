@@ -19,11 +19,13 @@ from shelfstream.llm.text import row_blocks
 OVERSAMPLE = 8
 
 
-def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], width: int, rank: int) -> np.ndarray:
-    """Term vectors (``width`` x ``rank``) that map a term-frequency row to latent coordinates.
+def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], width: int, rank: int, folded: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Term vectors (``width`` x ``rank``) that map a term-frequency row to latent coordinates, and the
+    inverse document frequencies, which are part of them.
 
     ``terms`` turns texts into a dense float32 matrix of damped term frequencies, one row for
-    each text or passage.  The inverse document frequencies are part of the result.
+    each text or passage.  With ``folded``, coordinates are divided by their singular values, so that directions which
+    most texts share do not drown the others.
     """
     size = rank + OVERSAMPLE
     test = np.random.default_rng(11).standard_normal((width, size)).astype(np.float32)
@@ -45,7 +47,10 @@ def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], wi
     inner = np.linalg.lstsq((q.T @ (test / idf[:, None])).T, (q.T @ image).T, rcond=None)[0]
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     top = np.argsort(-values)[:rank]
-    return (idf[:, None] * (q @ vectors[:, top])).astype(np.float32)
+    axes = q @ vectors[:, top]
+    if folded:
+        axes /= np.sqrt(np.maximum(values[top], values[top[0]] * 1e-9))
+    return (idf[:, None] * axes).astype(np.float32), idf
 
 
 def unit_rows(x: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED = 200_000  # stretches remembered by a task; beyond that the memory starts anew
+CACHED = 500_000  # stretches remembered by a task; beyond that the memory starts anew
 _STRETCH = re.compile(r" +[^ ]*")
 
 
@@ -115,8 +115,8 @@ def best_of_text(pieces: Pieces, text: str, n: int) -> list[tuple[float, list[in
     return merged
 
 
-def encode_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id``, ``pieces`` (ids), ``score``, ``next_score`` and the ``decoded`` text of every document.
+def encode_documents(documents: DataFrame, model: str | None = None, keep_text: bool = False) -> DataFrame:
+    """``doc_id``, ``pieces`` (ids), ``score`` and ``next_score`` of every document; with ``keep_text`` also ``text`` and what the ids decode to.
 
     ``next_score`` is that of the runner-up among all segmentations of the text.  A null text
     is encoded as an empty one, which has one piece, the leading space.
@@ -131,10 +131,11 @@ def encode_documents(documents: DataFrame, model: str | None = None) -> DataFram
                 coded = [pieces.encode(t or "") for t in b.column("text").to_pylist()]
                 starts = np.concatenate([[0], np.cumsum([len(c[0]) for c in coded])]).astype(np.int32)
                 flat = np.concatenate([np.frombuffer(c[0], np.int32) for c in coded])
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat)), pa.array([c[1] for c in coded]),
-                     pa.array([c[2] for c in coded]), pa.array([pieces.decode(c[0]) for c in coded], pa.string())],
-                    ["doc_id", "pieces", "score", "next_score", "decoded"],
-                )
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, pieces array<int>, score double, next_score double, decoded string")
+                columns = [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat)), pa.array([c[1] for c in coded]), pa.array([c[2] for c in coded])]
+                if keep_text:
+                    columns += [b.column("text"), pa.array([pieces.decode(c[0]) for c in coded], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "doc_id long, pieces array<int>, score double, next_score double" + ", text string, decoded string" * keep_text
+    names = [c.split()[0] for c in schema.split(", ")]
+    return documents.select("doc_id", "text").mapInArrow(run, schema)

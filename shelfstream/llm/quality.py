@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from shelfstream.llm.labelled import labelled_texts
 from shelfstream.llm.latent import fit_latent, unit_rows
@@ -66,15 +67,15 @@ def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours:
     return np.clip(out, 0, 1)
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every document, learned from ``labels`` (``doc_id``, ``label``).
+def score_quality(documents: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The ``carried`` columns and a score (0 to 1, higher is better) of every document, learned from ``labels`` (``doc_id``, ``label``).
 
     Texts without tokens, empty and null ones are equally far from every neighbour and get the
     plain share of the neighbours that come first.  Without any labelled document all scores are 1.
     """
     texts, _ = labelled_texts(documents, labels, SAMPLE_PER_CLASS)
     sc = documents.sparkSession.sparkContext
-    space = sc.broadcast(fit_latent(documents, term_frequencies, WIDTH, RANK))
+    space = sc.broadcast(fit_latent(documents, term_frequencies, WIDTH, RANK)[0])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,6 +91,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             for b in row_blocks(batch, "text"):
                 v = unit_rows(term_frequencies(b.column("text")) @ space.value)
-                yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "score": vote(v, *sent.value)})
+                yield pa.RecordBatch.from_arrays([*(b.column(c) for c in carried), pa.array(vote(v, *sent.value))], [*carried, name])
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    schema = T.StructType([*(documents.schema[c] for c in carried), T.StructField(name, T.DoubleType())])
+    return documents.select(*dict.fromkeys([*carried, "text"])).mapInArrow(score, schema)

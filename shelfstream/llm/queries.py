@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import near_duplicates, privacy, quality, repeats, toxicity, vectors
+from shelfstream.llm import contamination, extraction, language, near_duplicates, pieces, privacy, quality, repeats, toxicity, vectors
 from shelfstream.llm.labelled import fold
 from shelfstream.sources.tables import read_table
 
@@ -53,3 +53,28 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the byte strings that occur earlier."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the items it holds."""
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best segmentation of every document with its score and the runner-up's, and whether decoding restores the text."""
+    documents = read_table(spark, data_dir, "documents")
+    coded = pieces.encode_documents(documents.select("doc_id", "text"), keep_text=True)
+    return coded.select("doc_id", "pieces", "score", "next_score", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = language.detect_languages(documents, language.fit_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.llm.filters import mark_members
-from shelfstream.llm.text import mix, power_tables, row_blocks, text_bytes
+from shelfstream.llm.text import mix, prefix_sums, row_blocks, text_bytes
 from shelfstream.session import new_workspace
 
 LENGTH = 100
@@ -27,19 +27,12 @@ _CHUNK = 1 << 18
 _TAG = 1 << 22  # places carry a tag of the text, which tells apart texts that share an id
 
 
-def _sums(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    powers, inverses = power_tables(len(block) + 1)
-    sums = np.zeros(len(block) + 1, np.uint64)
-    np.cumsum((block.astype(np.uint64) + np.uint64(1)) * powers[: len(block)], out=sums[1:])
-    return sums, inverses
-
-
 def _anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, first window, number of windows, anchor hash and stretch hash for the anchors of concatenated texts."""
     width = length - gram + 1
     for at in range(0, max(0, len(raw) - length + 1), _CHUNK):
         block = raw[at : at + _CHUNK + length - 1]
-        sums, inverses = _sums(block)
+        sums, inverses = prefix_sums(block)
         n = len(block) - gram + 1
         grams = mix((sums[gram:] - sums[:-gram]) * inverses[:n])
         least = (grams & ~np.uint64(_CHUNK * 2 - 1)) | np.arange(n, dtype=np.uint64)
@@ -89,7 +82,7 @@ def _windows(length: int):
                 count = count.astype(np.int64)
                 row = np.repeat(np.arange(len(start)), count)
                 at = (start // _TAG + offsets[text])[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                sums, inverses = _sums(raw)
+                sums, inverses = prefix_sums(raw)
                 window = mix((sums[at + length] - sums[at]) * inverses[at])
                 ids, tags = np.asarray(b.column("doc_id")), np.asarray(b.column("tag"))
                 of = text[row]

@@ -41,6 +41,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def prefix_sums(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums ``s`` and factors ``f``: the bytes from a to b hash to ``(s[b] - s[a]) * f[a]``."""
+    powers, inverses = power_tables(len(block) + 1)
+    sums = np.zeros(len(block) + 1, np.uint64)
+    np.cumsum((block.astype(np.uint64) + np.uint64(1)) * powers[: len(block)], out=sums[1:])
+    return sums, inverses
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array end to end, and the n + 1 offsets of its texts (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
@@ -64,7 +72,6 @@ def run_hashes(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _IS_WO
             gap = np.flatnonzero(~inside[raw[end : end + BLOCK_BYTES]])
             end = end + int(gap[0]) + 1 if len(gap) else min(n, end + BLOCK_BYTES)
         block = raw[at:end]
-        powers, inverses = power_tables(len(block) + 1)
         word = inside[block]
         first = word.copy()
         first[1:] &= ~word[:-1]
@@ -74,8 +81,7 @@ def run_hashes(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _IS_WO
         first[cuts] = word[cuts]
         last[cuts - 1] = word[cuts - 1]
         begin, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum((block.astype(np.uint64) + np.uint64(1)) * powers[: len(block)], out=sums[1:])
+        sums, inverses = prefix_sums(block)
         hashes.append(mix((sums[stop] - sums[begin]) * inverses[begin]))
         starts.append(begin + at)
         at = end

@@ -117,12 +117,16 @@ def _remove(length: int):
     return run
 
 
-def _earlier(rows: DataFrame) -> DataFrame:
-    """Marks the rows whose stretch occurred before, and those whose anchor has several stretches."""
+def _occurred(rows: DataFrame) -> DataFrame:
+    """Marks the rows whose stretch occurred before."""
+    return rows.withColumn("repeated", F.rank().over(Window.partitionBy("anchor", "stretch").orderBy("doc_id", "place")) > 1)
+
+
+def _in_question(rows: DataFrame) -> DataFrame:
+    """Keeps the rows whose stretch occurred before, and those whose anchor has several stretches."""
     same = Window.partitionBy("anchor")
-    rank = F.rank().over(Window.partitionBy("anchor", "stretch").orderBy("doc_id", "place"))
     mixed = F.min("stretch").over(same) != F.max("stretch").over(same)
-    return rows.withColumn("repeated", rank > 1).withColumn("mixed", mixed).where("mixed or repeated")
+    return _occurred(rows.withColumn("mixed", mixed)).where("mixed or repeated")
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -139,14 +143,14 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = documents.select(F.coalesce("doc_id", F.lit(last)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("tag", F.pmod(F.xxhash64("text"), F.lit(_TAG)))
     schema = "anchor long, stretch long, doc_id long, place long, windows int"
-    found = _earlier(docs.mapInArrow(_sample(length, min(GRAM, length)), schema))
+    found = _in_question(docs.mapInArrow(_sample(length, min(GRAM, length)), schema))
     found.write.parquet(f"{work}/stretches")
     found = spark.read.parquet(f"{work}/stretches")
 
     tag = F.pmod("place", F.lit(_TAG)).alias("tag")
     asked = found.where("not repeated").groupBy("doc_id", tag).agg(F.collect_set(F.struct("place", "windows", "anchor")).alias("asked"))
     some = mark_members(docs, found.where("not repeated").select("doc_id"), "doc_id", "some").where("some").drop("some")
-    single = _earlier(some.join(asked, ["doc_id", "tag"]).mapInArrow(_windows(length), schema)).where("repeated")
+    single = _occurred(some.join(asked, ["doc_id", "tag"]).mapInArrow(_windows(length), schema)).where("repeated")
     single.select("doc_id", "place", "windows").write.parquet(f"{work}/windows")
     spans = found.where("repeated").select("doc_id", "place", "windows").union(spark.read.parquet(f"{work}/windows"))
     spans.groupBy("doc_id", tag).agg(F.collect_set(F.struct("place", "windows")).alias("spans")).write.parquet(f"{work}/spans")

@@ -9,6 +9,7 @@ yields segmentations from the best downwards.  Characters outside the vocabulary
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
@@ -20,20 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED = 500_000  # stretches remembered by a task; beyond that the memory starts anew
+CACHED = 700_000  # stretches in each of the two generations that a task remembers
 _STRETCH = re.compile(r" +[^ ]*")
 
 
 @dataclass
 class Pieces:
-    """A vocabulary: scores and ids by piece (with plain spaces), and the bytes that each id stands for."""
+    """A vocabulary: ids and scores by piece (with plain spaces; empty for mere beginnings of pieces), and the bytes that each id stands for."""
 
-    ids: dict[str, tuple[int, float]]
+    ids: dict[str, tuple]
     bytes_ids: list[int]
     spelled: list[bytes]
     unknown: float
-    longest: int
     found: dict[str, tuple] = field(default_factory=dict)
+    older: dict[str, tuple] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model: str) -> Pieces:
@@ -53,47 +54,70 @@ class Pieces:
                 ids[text] = (i, sp.get_score(i))
                 low = min(low, sp.get_score(i)) if sp.get_score(i) > -1e8 else low
                 spelled.append(text.encode())
-        return cls(ids, byte_ids, spelled, low - 10, max(map(len, ids)))
+        for piece in list(ids):
+            for end in range(1, len(piece)):
+                ids.setdefault(piece[:end], ())
+        return cls(ids, byte_ids, spelled, low - 10)
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, array]]:
         """The ``n`` best segmentations of a stretch with their scores, best first."""
-        size, ids, longest = len(text), self.ids, self.longest
-        best, edges = [0.0], [[]]
-        for end in range(1, size + 1):
-            here = []
-            for start in range(max(0, end - longest), end):
-                piece = ids.get(text[start:end])
+        size, get = len(text), self.ids.get
+        best, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            before = best[start]
+            for end in range(start + 1, size + 1):
+                piece = get(text[start:end])
+                if piece is None:  # no piece begins like this
+                    break
                 if piece:
-                    here.append((best[start] + piece[1], start, piece))
-            if text[end - 1 : end] not in ids:
-                here.append((best[end - 1] + self.unknown, end - 1, (-1, self.unknown)))
-            edges.append(here)
-            best.append(max(here)[0])
-        out, count, heap = [], 0, [(-best[size], size, 0, 0.0, None)]
+                    total = before + piece[1]
+                    edges[end].append((total, start, piece[0]))
+                    if total > best[end]:
+                        best[end] = total
+            if not get(text[start : start + 1]):
+                total = before + self.unknown
+                edges[start + 1].append((total, start, -1))
+                best[start + 1] = max(best[start + 1], total)
+        out, count, limit = [], 0, math.inf
+        heap: list[tuple] = [(0.0, 0, size, None)]  # loss against the best score, tie-break, position, pieces behind it
         while heap and len(out) < n:
-            cost, at, _, behind, path = heapq.heappop(heap)
-            if at == 0:
-                found = array("i")
-                while path:
-                    (piece, place), path = path
-                    found.extend((piece,) if piece >= 0 else [self.bytes_ids[x] for x in text[place].encode("utf-8", "surrogatepass")])
-                out.append((-cost, found))
-                continue
-            for total, start, (piece, score) in edges[at]:
-                count += 1
-                heapq.heappush(heap, (-(total + behind), start, count, behind + score, ((piece, start), path)))
+            if len(out) + 1 == n:
+                limit = -math.inf  # the last one: nothing more is queued
+            loss, _, at, path = heapq.heappop(heap)
+            while at:  # the best way back costs nothing, so only the other ways are queued
+                top, follow = best[at], None
+                for total, start, piece in edges[at]:
+                    if total == top and follow is None:
+                        follow = (piece, start)
+                    elif loss + top - total < limit:
+                        count += 1
+                        heapq.heappush(heap, (loss + top - total, count, start, ((piece, start), path)))
+                        if len(out) + 2 == n:  # one more after this one: only the least loss can be it
+                            limit = loss + top - total
+                path, at = (follow, path), follow[1]
+            found = array("i")
+            while path:
+                (piece, place), path = path
+                if piece >= 0:
+                    found.append(piece)
+                else:
+                    found.extend([self.bytes_ids[x] for x in text[place].encode("utf-8", "surrogatepass")])
+            out.append((best[size] - loss, found))
         return out
 
     def encode(self, text: str) -> tuple[array, float, float]:
         """Ids of the best segmentation, its score, and the score of the second best (minus infinity if there is none)."""
-        out, score, gap, found = array("i"), 0.0, float("inf"), self.found
+        out, score, gap, found = array("i"), 0.0, math.inf, self.found
         for stretch in _STRETCH.findall(" " + text):
             got = found.get(stretch)
             if got is None:
-                two = self.segmentations(stretch, 2)
-                got = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else float("inf"))
+                got = self.older.get(stretch)
+                if got is None:
+                    two = self.segmentations(stretch, 2)
+                    got = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else math.inf)
                 if len(found) >= CACHED:
-                    found.clear()
+                    self.older, self.found = found, {}
+                    found = self.found
                 found[stretch] = got
             out.extend(got[0])
             score += got[1]

@@ -76,7 +76,7 @@ def surrogate_key(*cols: str) -> Column:
     ``(1, null)`` and ``(null, 1)`` render differently) and hashed with SHA-256.
     Facts and dimensions must use the same column names and types.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "true"}), 256)
 
 
 def sale_date(snapshot_date, lag_days: int = 1) -> Column:
@@ -113,8 +113,13 @@ def calendar_columns(date) -> dict[str, Column]:
 def plain_decimal_text(x) -> Column:
     """Shortest round-trip text of a double in plain (non-scientific) notation, with at least one fractional digit."""
     s = _col(x).cast("string")
-    plain = F.regexp_replace(s.try_cast("decimal(38,20)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, exponent = F.regexp_extract(s, pattern, 1), F.regexp_extract(s, pattern, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", ""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0"))
+    large = F.concat(sign, F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    plain = F.when(exponent < 0, small).otherwise(large)
     return F.when(s.contains("E"), plain).otherwise(s)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import SNAPSHOT_COLUMNS
 
 
@@ -23,14 +22,14 @@ def tag_shop(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
     Duplicates are kept.  The registry is a per-shop table, broadcast behind a size check.
     """
-    lookup = broadcast_if_small(registry_names(registry))
+    lookup = registry_names(registry)
     cols = [F.col("registry_name").alias("shop_name") if c == "shop_name" else F.col(c) for c in rows.columns]
     return rows.join(lookup, "shopid", "inner").select(*cols)
 
 
 def registered_only(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows whose shopid is registered, shop name as printed, duplicates kept."""
-    lookup = broadcast_if_small(registry_names(registry).select("shopid"))
+    lookup = registry_names(registry).select("shopid")
     return rows.join(lookup, "shopid", "left_semi").select(*rows.columns)
 
 
@@ -68,7 +67,7 @@ def clean_snapshot(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
 
 def cleaning_counts(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     """Per snapshot day: rows dropped as duplicates and rows of unregistered shops."""
-    lookup = broadcast_if_small(registry_names(registry))
+    lookup = registry_names(registry)
     tagged = snapshots.select("snapshot_date", "shopid", "itemid").join(lookup, "shopid", "left")
     per_listing = tagged.groupBy("snapshot_date", "itemid").agg(
         F.count_if(F.col("registry_name").isNotNull()).alias("reg_rows"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions import calendar_columns, sale_date, surrogate_key
-from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import DISCOUNT_TUPLE, PRODUCT_TUPLE, RATING_TUPLE, SHOP_TUPLE, TIME_TUPLE
 
 DIMENSIONS = {
@@ -82,9 +81,9 @@ def sales_view(
     return (
         facts.join(product.select("product_detail_id", "name"), "product_detail_id", "left")
         .join(rating.select("rating_id", "rating_star"), "rating_id", "left")
-        .join(broadcast_if_small(discount.select("discount_id", "discount_rate")), "discount_id", "left")
-        .join(broadcast_if_small(shop.select("shop_info_id", "shop_name", "shop_rating")), "shop_info_id", "left")
-        .join(broadcast_if_small(time.select("time_id", "date", "week", "month", "year")), "time_id", "left")
+        .join(discount.select("discount_id", "discount_rate"), "discount_id", "left")
+        .join(shop.select("shop_info_id", "shop_name", "shop_rating"), "shop_info_id", "left")
+        .join(time.select("time_id", "date", "week", "month", "year"), "time_id", "left")
         .select(
             "sale_date",
             "itemid",

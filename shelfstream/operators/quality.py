@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions import SHOP_UTC_OFFSET_HOURS, coverage_percentage, local_date
 from shelfstream.operators.cleaning import registry_names
-from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import REPORT_COLUMNS
 
 SUCCESS = "Success"
@@ -140,7 +139,7 @@ def completeness_gate(report: DataFrame) -> DataFrame:
 
 def shop_name_mismatches(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows of registered shops whose printed shop name differs (exactly) from the registry name."""
-    lookup = broadcast_if_small(registry_names(registry))
+    lookup = registry_names(registry)
     return (
         snapshots.select("snapshot_date", "shopid", "shop_name")
         .join(lookup, "shopid", "inner")
@@ -182,7 +181,7 @@ QUARANTINE_REASONS = [
 
 def flag_bad_rows(snapshots: DataFrame, registry: DataFrame, utc_offset_hours: float = SHOP_UTC_OFFSET_HOURS) -> DataFrame:
     """Each staged row with the array of input-contract rules it breaks (empty when it passes)."""
-    lookup = broadcast_if_small(registry_names(registry).select("shopid", F.lit(True).alias("_registered")))
+    lookup = registry_names(registry).select("shopid", F.lit(True).alias("_registered"))
     rows = snapshots.join(lookup, "shopid", "left")
     checks = [
         ("unregistered_shop", F.col("_registered").isNull()),

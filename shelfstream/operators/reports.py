@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfstream.functions import week_start
 from shelfstream.functions.columns import PRICE_SCALE
 from shelfstream.operators.cleaning import registry_names
-from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import EXPIRED
 
 
@@ -33,7 +32,7 @@ def _sales_aggs():
 def daily_shop_report(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Per reporting day and shop with facts: listings sold, units and revenue (negative facts subtract)."""
     per_shop = facts.groupBy("sale_date", "shopid").agg(*_sales_aggs())
-    names = broadcast_if_small(registry_names(registry))
+    names = registry_names(registry)
     return per_shop.join(names, "shopid", "left").select(
         "sale_date", "shopid", F.col("registry_name").alias("shop_name"), "items_sold", "quantity", "revenue"
     )
@@ -42,7 +41,7 @@ def daily_shop_report(facts: DataFrame, registry: DataFrame) -> DataFrame:
 def weekly_shop_sales(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Per shop and ISO week keyed by its Monday (year-end weeks stay whole)."""
     per_week = facts.withColumn("week_start", week_start("sale_date")).groupBy("week_start", "shopid").agg(*_sales_aggs())
-    names = broadcast_if_small(registry_names(registry))
+    names = registry_names(registry)
     return per_week.join(names, "shopid", "left").select(
         "week_start", "shopid", F.col("registry_name").alias("shop_name"), "items_sold", "quantity", "revenue"
     )
@@ -166,7 +165,7 @@ def price_change_events(history: DataFrame) -> DataFrame:
 
 def discount_band_sales(facts: DataFrame, discounts: DataFrame) -> DataFrame:
     """Units and revenue by the paid-share rate of the version that priced each sale (null is one band)."""
-    rates = broadcast_if_small(discounts.select("discount_id", "discount_rate"))
+    rates = discounts.select("discount_id", "discount_rate")
     return facts.join(rates, "discount_id", "left").groupBy("sale_date", "discount_rate").agg(*_sales_aggs())
 
 

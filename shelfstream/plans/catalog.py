@@ -78,6 +78,11 @@ class Catalog:
         """Accepted snapshot days in order (one entry per calendar day)."""
         return sorted(r[0] for r in self.gate.where("accepted").select("snapshot_date").collect())
 
+    @property
+    def last_accepted(self):
+        """The latest accepted day, or None."""
+        return self.accepted_dates[-1] if self.accepted_dates else None
+
     @cached_property
     def days(self) -> DataFrame:
         """Accepted days numbered in date order, as a small relation built in the JVM."""

@@ -86,14 +86,17 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First accepted day to a new history: one open version per listing (history replaced)."""
     cat = Catalog(spark, data_dir)
     wh = Warehouse(spark, new_workspace(spark, "initial-load"))
-    wh_mod.apply_day(wh, cat.snapshots, cat.registry, cat.accepted_dates[0], cat.utc_offset_hours, with_mart=False)
+    for d in cat.accepted_dates[:1]:
+        wh_mod.apply_day(wh, cat.snapshots, cat.registry, d, cat.utc_offset_hours, with_mart=False)
     return wh.history()
 
 
 def incremental_load(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """One accepted day (default: the latest) merged into the stored history of the days before it."""
     cat = Catalog(spark, data_dir)
-    d = day or cat.accepted_dates[-1]
+    d = day or cat.last_accepted
+    if d is None:
+        return wh_mod.empty_history(spark)
     wh = seed_warehouse(cat, new_workspace(spark, "incremental-load"), until=d - dt.timedelta(days=1), with_mart=False)
     wh_mod.apply_day(wh, cat.snapshots, cat.registry, d, cat.utc_offset_hours, with_mart=False)
     return wh.history(d)
@@ -102,7 +105,9 @@ def incremental_load(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 def load_day(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """The daily run for one day (default: the latest accepted) on a warehouse holding the days before it."""
     cat = Catalog(spark, data_dir)
-    d = day or cat.accepted_dates[-1]
+    d = day or cat.last_accepted
+    if d is None:
+        return spark.createDataFrame([], wh_mod.sales_fact_schema())
     root = new_workspace(spark, "load-day")
     seed_warehouse(cat, root, until=d - dt.timedelta(days=1))
     return wh_mod.load_day(spark, root, cat.snapshots, cat.totals, cat.registry, d, cat.threshold, cat.utc_offset_hours, cat.lag_days)
@@ -118,10 +123,11 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_pending_days(spark: SparkSession, data_dir: str, loaded_until=None, end_day=None) -> DataFrame:
     """Resume a replay: the warehouse holds the first half of the accepted days; load the rest up to the end."""
     cat = Catalog(spark, data_dir)
-    k = loaded_until or cat.accepted_dates[(len(cat.accepted_dates) - 1) // 2]
+    days = cat.accepted_dates
     root = new_workspace(spark, "replay")
-    seed_warehouse(cat, root, until=k)
-    return replay(cat, root, end_day or cat.accepted_dates[-1])
+    if days:
+        seed_warehouse(cat, root, until=loaded_until or days[(len(days) - 1) // 2])
+    return replay(cat, root, end_day or cat.last_accepted)
 
 
 def daily_fold_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +184,7 @@ def replicate_partition(spark: SparkSession, data_dir: str, day=None) -> DataFra
     dst = new_workspace(spark, "replica")
     _materialise(spark, files.replicate_day(spark, src, dst, d), dst + "/_manifest").count()
     back = spark.read.schema(files.STAGED_ITEM).option("mode", "FAILFAST").json(f"{dst}/{d.year}/{d.month}/{d.day}/*.json")
-    shop = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)\.json$", 1))
+    shop = files.staged_shop(F.col("_metadata.file_path"))
     return back.groupBy(shop.alias("shop_name")).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -474,8 +474,8 @@ def extract_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered shop's expected listing count on the capture day."""
-    kept = pages.last_response(tables.page_captures(spark, data_dir))
-    return pages.expected_totals(kept, tables.shop_registry(spark, data_dir))
+    captures = tables.page_captures(spark, data_dir)
+    return pages.expected_totals(pages.last_response(captures), tables.shop_registry(spark, data_dir), captures)
 
 
 def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from shelfstream.operators import history as hist
 from shelfstream.operators import mart, quality, sales
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
-from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS
+from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS, LISTING_SNAPSHOT
 from shelfstream.sources.files import write_report_csv
 
 LOAD_LOG_SCHEMA = T.StructType(
@@ -96,6 +96,18 @@ class Warehouse:
             return None
         return self.spark.read.format(self.fmt).load(path)
 
+    def has_files(self, path: str) -> bool:
+        """Whether a table folder holds any data file."""
+        if not self.exists(path):
+            return False
+        return any(not name.startswith(("_", ".")) for name in self._names(path))
+
+    def _names(self, path: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        listing = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        return [f.getPath().getName() for f in listing]
+
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
@@ -149,11 +161,11 @@ class Warehouse:
         return df.select(*HISTORY_COLUMNS)
 
     def history(self, as_of=None) -> DataFrame:
-        """The history as it stood after loading ``as_of`` (default: the latest loaded day)."""
+        """The history as it stood after loading ``as_of`` (default: the latest loaded day); empty if no day is loaded."""
         days = self.loaded_days()
         if as_of is None:
             if not days:
-                raise FileNotFoundError("the warehouse holds no loaded day")
+                return empty_history(self.spark)
             as_of = days[-1]
         current = self.open_versions(as_of)
         closed = self.closed_versions(until=as_of)
@@ -405,6 +417,13 @@ def load_day(
     return stored.where(F.col("sale_date") == F.lit(d - dt.timedelta(days=lag_days)))
 
 
+def empty_history(spark: SparkSession) -> DataFrame:
+    """A history without versions, typed like every other."""
+    registry = spark.createDataFrame([], "shop_id bigint, name string, registered_on date")
+    listings = _listings_of_day(spark.createDataFrame([], LISTING_SNAPSHOT), registry, dt.date(1970, 1, 1), 0)
+    return hist.open_versions(listings.drop("snapshot_date"), dt.date(1970, 1, 1)).select(*HISTORY_COLUMNS)
+
+
 def sales_fact_schema() -> T.StructType:
     return T.StructType(
         [
@@ -475,8 +494,8 @@ def table_sizes(wh: Warehouse) -> DataFrame:
     """Rows held by each mart table (counted concurrently)."""
 
     def size(name):
-        t = wh.mart_table(name)
-        return t.count() if t is not None else 0
+        files_exist = wh.has_files(wh.path("mart", name))  # a fact without rows has a folder but no file
+        return wh.mart_table(name).count() if files_exist else 0
 
     counts = run_concurrently(*[lambda n=n: size(n) for n in mart.MART_TABLES])
     return wh.spark.createDataFrame(list(zip(mart.MART_TABLES, counts)), "table_name string, row_count bigint")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstream.operators.cleaning import registry_names
-from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.schemas import RAW_COLUMNS, STAGED_ITEM
 
 REPORT_CSV_COLUMNS = ["status", "shop_name", "total_items", "crawled_items", "percentage"]
@@ -40,7 +39,23 @@ def staged_relative_path(snapshot_date, shop_name) -> F.Column:
     """``<year>/<month>/<day>/<shop name>.json`` with unpadded month and day."""
     d = F.col(snapshot_date) if isinstance(snapshot_date, str) else snapshot_date
     s = F.col(shop_name) if isinstance(shop_name, str) else shop_name
-    return F.concat_ws("/", F.year(d).cast("string"), F.month(d).cast("string"), F.dayofmonth(d).cast("string"), F.concat(s, F.lit(".json")))
+    return F.concat_ws("/", F.year(d).cast("string"), F.month(d).cast("string"), F.dayofmonth(d).cast("string"), F.concat(_file_stem(s), F.lit(".json")))
+
+
+def _file_stem(shop_name) -> F.Column:
+    """A shop name as a file name: percent and slash are escaped, and so is a first character that hides a file from Spark."""
+    stem = F.replace(F.replace(shop_name, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.regexp_replace(F.regexp_replace(stem, "^_", "%5F"), r"^\.", "%2E")
+
+
+def _unescaped(text) -> F.Column:
+    """Percent escapes decoded; a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def staged_shop(file_path) -> F.Column:
+    """The shop name that a staged file's URI stands for."""
+    return _unescaped(_unescaped(F.regexp_extract(file_path, r"/([^/]+)\.json$", 1)))
 
 
 def staging_date(path_col) -> F.Column:
@@ -115,7 +130,7 @@ def stage_snapshot_files(rows: DataFrame, registry: DataFrame, root: str, partit
     ``snapshot_date, shop_name, path (relative to root), rows``.  The write runs when the
     returned frame is evaluated; call ``.persist()`` / an action once.
     """
-    names = broadcast_if_small(registry_names(registry))
+    names = registry_names(registry)
     tagged = rows.join(names, "shopid", "inner").withColumn("shop_name", F.col("registry_name"))
     item_cols = [f.name for f in STAGED_ITEM.fields]
     payload = F.to_json(F.struct(*[F.col(c) for c in item_cols]), {"ignoreNullFields": "false"})
@@ -143,7 +158,7 @@ def read_staged(spark: SparkSession, root: str, days: list | None = None) -> Dat
         paths = [f"{root}/*/*/*/*.json"]
     df = spark.read.schema(STAGED_ITEM).option("mode", "FAILFAST").json(paths)
     file_path = F.col("_metadata.file_path")
-    shop = F.url_decode(F.regexp_extract(file_path, r"/([^/]+)\.json$", 1))
+    shop = staged_shop(file_path)
     return df.select(
         staging_date(file_path).alias("snapshot_date"),
         "itemid",
@@ -160,7 +175,7 @@ def compact_snapshot(rows: DataFrame, registry: DataFrame, out: str, fmt: str =
     large shop is split, small days are merged) and dynamic overwrite replaces only the days
     being written.
     """
-    names = broadcast_if_small(registry_names(registry))
+    names = registry_names(registry)
     tagged = rows.join(names, "shopid", "inner").withColumn("shop_name", F.col("registry_name")).drop("registry_name")
     (
         tagged.hint("rebalance", "snapshot_date")
@@ -186,9 +201,9 @@ def replicate_day(spark: SparkSession, src_root: str, dst_root: str, day, partit
     rel = F.concat_ws("/", F.lit(str(day.year)), F.lit(str(day.month)), F.lit(str(day.day)),
                       F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+\.json)$", 1))
     files = texts.select(
-        F.url_decode(rel).alias("_file"),
+        _unescaped(rel).alias("_file"),
         F.lit(day).cast("date").alias("snapshot_date"),
-        F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)\.json$", 1)).alias("shop_name"),
+        staged_shop(F.col("_metadata.file_path")).alias("shop_name"),
         F.col("value").alias("_payload"),
     )
     n = partitions or spark.sparkContext.defaultParallelism

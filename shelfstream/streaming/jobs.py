@@ -29,12 +29,16 @@ from shelfstream.plans.warehouse import Warehouse
 from shelfstream.schemas import CRAWL_TOTAL, LISTING_SNAPSHOT
 
 
+#: Files are taken however old they are: the file source otherwise skips files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def listing_stream(spark: SparkSession, path: str, max_files: int = 1, fmt: str = "parquet") -> DataFrame:
-    return spark.readStream.schema(LISTING_SNAPSHOT).option("maxFilesPerTrigger", max_files).format(fmt).load(path)
+    return spark.readStream.schema(LISTING_SNAPSHOT).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).format(fmt).load(path)
 
 
 def totals_stream(spark: SparkSession, path: str, max_files: int = 1, fmt: str = "parquet") -> DataFrame:
-    return spark.readStream.schema(CRAWL_TOTAL).option("maxFilesPerTrigger", max_files).format(fmt).load(path)
+    return spark.readStream.schema(CRAWL_TOTAL).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE).format(fmt).load(path)
 
 
 def _batch_path(root: str, name: str, epoch: int) -> str:
@@ -203,5 +207,5 @@ def ingested_history(ingest: SnapshotIngest) -> DataFrame:
 def ingested_report(ingest: SnapshotIngest, registry: DataFrame, lag_days: int = 1) -> DataFrame:
     """The daily shop report of the history loaded so far (reloaded days replace their rows)."""
     history = ingest.wh.history()
-    baseline = ingest.wh.loaded_days()[0]
+    baseline = next(iter(ingest.wh.loaded_days()), None)
     return reports.daily_shop_report(sales.daily_sales(history, baseline, lag_days), registry)

@@ -59,50 +59,83 @@ class Pieces:
                 ids.setdefault(piece[:end], ())
         return cls(ids, byte_ids, spelled, low - 10)
 
-    def segmentations(self, text: str, n: int) -> list[tuple[float, array]]:
-        """The ``n`` best segmentations of a stretch with their scores, best first."""
+    def lattice(self, text: str) -> tuple[list[float], list[list[tuple]]]:
+        """Best score up to every position, and the pieces that end there as (score up to their end, start, id)."""
         size, get = len(text), self.ids.get
         best, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
         for start in range(size):
-            before = best[start]
-            for end in range(start + 1, size + 1):
-                piece = get(text[start:end])
-                if piece is None:  # no piece begins like this
-                    break
+            before, end = best[start], start + 1
+            piece = get(text[start])
+            if not piece:
+                total = before + self.unknown
+                edges[end].append((total, start, -1))
+                if total > best[end]:
+                    best[end] = total
+            while piece is not None:  # else no piece begins like this
                 if piece:
                     total = before + piece[1]
                     edges[end].append((total, start, piece[0]))
                     if total > best[end]:
                         best[end] = total
-            if not get(text[start : start + 1]):
-                total = before + self.unknown
-                edges[start + 1].append((total, start, -1))
-                best[start + 1] = max(best[start + 1], total)
-        out, count, limit = [], 0, math.inf
+                if end == size:
+                    break
+                end += 1
+                piece = get(text[start:end])
+        return best, edges
+
+    def best(self, text: str) -> tuple[array, float, float]:
+        """Ids of the best segmentation of a stretch, its score, and what the runner-up loses against it (infinity if there is none).
+
+        These are the first steps of the search in ``segmentations``: since the heuristic is exact, the
+        cheapest way that branches off the best one is the runner-up, and it need not be walked.
+        """
+        best, edges = self.lattice(text)
+        at, gap, back = len(text), math.inf, []
+        while at:
+            top, follow = best[at], None
+            for edge in edges[at]:
+                loss = top - edge[0]
+                if loss == 0 and follow is None:
+                    follow = edge
+                elif loss < gap:
+                    gap = loss
+            at = follow[1]
+            back.append(follow)
+        back.reverse()
+        return self.spell(text, [(piece, start) for _, start, piece in back]), best[-1], gap
+
+    def spell(self, text: str, path: list[tuple[int, int]]) -> array:
+        """The ids of a path of (id, start); characters without a piece become bytes."""
+        found = array("i")
+        for piece, start in path:
+            if piece >= 0:
+                found.append(piece)
+            else:
+                found.extend([self.bytes_ids[x] for x in text[start].encode("utf-8", "surrogatepass")])
+        return found
+
+    def segmentations(self, text: str, n: int) -> list[tuple[float, array]]:
+        """The ``n`` best segmentations of a stretch with their scores, best first."""
+        size = len(text)
+        best, edges = self.lattice(text)
+        out, count = [], 0
         heap: list[tuple] = [(0.0, 0, size, None)]  # loss against the best score, tie-break, position, pieces behind it
         while heap and len(out) < n:
-            if len(out) + 1 == n:
-                limit = -math.inf  # the last one: nothing more is queued
             loss, _, at, path = heapq.heappop(heap)
             while at:  # the best way back costs nothing, so only the other ways are queued
                 top, follow = best[at], None
                 for total, start, piece in edges[at]:
                     if total == top and follow is None:
                         follow = (piece, start)
-                    elif loss + top - total < limit:
+                    else:
                         count += 1
                         heapq.heappush(heap, (loss + top - total, count, start, ((piece, start), path)))
-                        if len(out) + 2 == n:  # one more after this one: only the least loss can be it
-                            limit = loss + top - total
                 path, at = (follow, path), follow[1]
-            found = array("i")
+            steps = []
             while path:
-                (piece, place), path = path
-                if piece >= 0:
-                    found.append(piece)
-                else:
-                    found.extend([self.bytes_ids[x] for x in text[place].encode("utf-8", "surrogatepass")])
-            out.append((best[size] - loss, found))
+                step, path = path
+                steps.append(step)
+            out.append((best[size] - loss, self.spell(text, steps)))
         return out
 
     def encode(self, text: str) -> tuple[array, float, float]:
@@ -113,8 +146,7 @@ class Pieces:
             if got is None:
                 got = self.older.get(stretch)
                 if got is None:
-                    two = self.segmentations(stretch, 2)
-                    got = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else math.inf)
+                    got = self.best(stretch)
                 if len(found) >= CACHED:
                     self.older, self.found = found, {}
                     found = self.found

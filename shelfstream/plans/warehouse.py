@@ -36,7 +36,8 @@ from shelfstream.operators import history as hist
 from shelfstream.operators import mart, quality, sales
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
-from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS, LISTING_SNAPSHOT
+from shelfstream.schemas import CURRENT, EXPIRED, FACT_COLUMNS, HISTORY_COLUMNS, LISTING_SNAPSHOT, OPEN_END, TRACKED
+from shelfstream.session import new_workspace
 from shelfstream.sources.files import write_report_csv
 
 LOAD_LOG_SCHEMA = T.StructType(
@@ -195,6 +196,21 @@ class Warehouse:
     def write_gone(self, day, gone: DataFrame) -> None:
         gone.select(*HISTORY_COLUMNS).write.mode("overwrite").format(self.fmt).save(self.gone_path(day))
 
+    def restore_day(self, day) -> None:
+        """Store the open and gone versions as they stood after ``day``, unless they are stored already.
+
+        A history built in one pass stores them for its last day only; those of the days
+        before follow from the versions' intervals.
+        """
+        if self.has_files(self.current_path(day)):
+            return
+        d = F.lit(_as_date(day))
+        started = self.history().where(F.col("start_date") <= d)
+        reopened = {"current_flag": F.lit(CURRENT), "expiration_date": F.lit(OPEN_END).cast("date")}
+        self.write_gone(day, last_versions(started).where(F.col("expiration_date") <= d))
+        current = started.where(F.col("expiration_date") > d).withColumns(reopened)
+        current.select(*HISTORY_COLUMNS).write.mode("overwrite").format(self.fmt).save(self.current_path(day))
+
     def write_load_logs(self, rows: list[tuple]) -> None:
         """Write several days' log rows at once (each day's partition replaced)."""
         df = self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
@@ -243,6 +259,12 @@ class Warehouse:
             .save(self.path("mart", "daily_sale_fact"))
         )
 
+    def fact_days(self) -> set[dt.date]:
+        """Reporting days that have a fact partition, with or without rows."""
+        path = self.path("mart", "daily_sale_fact")
+        names = self._names(path) if self.exists(path) else []
+        return {_as_date(n.removeprefix("sale_date=")) for n in names if n.startswith("sale_date=")}
+
     def facts(self) -> DataFrame:
         df = self.mart_table("daily_sale_fact")
         return df.select(*FACT_COLUMNS) if df is not None else None
@@ -260,7 +282,22 @@ class Warehouse:
 
 # ---- jobs ---------------------------------------------------------------------------------
 
-def _listings_of_day(snapshots: DataFrame, registry: DataFrame, day, utc_offset_hours: float) -> DataFrame:
+def last_versions(history: DataFrame) -> DataFrame:
+    """The latest version of every listing."""
+    latest = history.groupBy("itemid").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col("start_date")).alias("_v"))
+    return latest.select("_v.*")
+
+
+def stored_listings(wh: Warehouse, days: list[dt.date]) -> DataFrame:
+    """The listings of loaded days as the history has them, copied to a folder that no load of these days overwrites."""
+    path = new_workspace(wh.spark, "reload")
+    valid = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: (d >= F.col("start_date")) & (d < F.col("expiration_date")))
+    listings = wh.history().select(*TRACKED, F.explode(valid).alias("snapshot_date"))
+    listings.write.partitionBy("snapshot_date").format(wh.fmt).save(path)
+    return wh.spark.read.format(wh.fmt).load(path)
+
+
+def _listings_of_day(snapshots:DataFrame, registry: DataFrame, day, utc_offset_hours: float) -> DataFrame:
     rows = snapshots.where(F.col("snapshot_date") == F.lit(_as_date(day)))
     return normalize_listings(clean_snapshot(rows, registry), utc_offset_hours)
 
@@ -319,9 +356,17 @@ def apply_day(
     The previous state is the latest loaded day before ``day``; with none, this is the first
     (initial) load.  An empty cleaned snapshot changes nothing.
     """
+    listings = _listings_of_day(snapshots, registry, day, utc_offset_hours)
+    return apply_listings(wh, listings, day, lag_days, with_mart, null_safe)
+
+
+def apply_listings(
+    wh: Warehouse, listings: DataFrame, day, lag_days: int = 1, with_mart: bool = True, null_safe: bool = True
+) -> DataFrame | None:
+    """:func:`apply_day` for the day's cleaned and normalised listings."""
     spark = wh.spark
     d = _as_date(day)
-    listings = _listings_of_day(snapshots, registry, d, utc_offset_hours).drop("snapshot_date").persist()
+    listings = listings.drop("snapshot_date").persist()
     if listings.isEmpty():
         listings.unpersist()
         return None
@@ -333,6 +378,7 @@ def apply_day(
         wh.write_gone(d, expired)
         mode = "initial"
     else:
+        wh.restore_day(before[-1])
         prior = wh.open_versions(before[-1])
         changes, _ = hist.incremental_merge(prior, listings, d, null_safe=null_safe)
         changes = changes.persist()
@@ -392,8 +438,9 @@ def load_day(
 
     The completeness report is written first, even when the day fails.  A rejected or empty
     day returns no rows and changes nothing.  Rerunning a day replaces it; when later days
-    were already loaded, they are reloaded after it so the state stays equal to loading in
-    date order.
+    were already loaded, they are reloaded after it, from the listings that the history has
+    for them, so the state stays equal to loading in date order and ``snapshots`` need only
+    hold the day itself.
     """
     wh = Warehouse(spark, root)
     d = _as_date(day)
@@ -408,11 +455,12 @@ def load_day(
     if not accepted:
         return empty
     later = [x for x in wh.loaded_days() if x > d]
+    kept = stored_listings(wh, later) if later else None
     facts = apply_day(wh, snapshots, registry, d, utc_offset_hours, lag_days)
-    for x in later:
-        apply_day(wh, snapshots, registry, x, utc_offset_hours, lag_days)
     if facts is None:
         return empty
+    for x in later:
+        apply_listings(wh, kept.where(F.col("snapshot_date") == F.lit(x)), x, lag_days)
     stored = wh.facts()
     return stored.where(F.col("sale_date") == F.lit(d - dt.timedelta(days=lag_days)))
 
@@ -454,7 +502,6 @@ def seed_history(wh: Warehouse, history: DataFrame, days: list, mode: str = "bac
     last = _as_date(days[-1])
     h = history.persist()
     h.count()  # fill the cache once before the concurrent writes read it
-    latest = h.groupBy("itemid").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col("start_date")).alias("_v"))
     run_concurrently(
         lambda: h.where(F.col("current_flag") == EXPIRED)
         .write.mode("overwrite")
@@ -463,7 +510,7 @@ def seed_history(wh: Warehouse, history: DataFrame, days: list, mode: str = "bac
         .format(wh.fmt)
         .save(wh.path("history", "closed")),
         lambda: h.where(F.col("current_flag") == CURRENT).write.mode("overwrite").format(wh.fmt).save(wh.current_path(last)),
-        lambda: wh.write_gone(last, latest.select("_v.*").where(F.col("current_flag") == EXPIRED)),
+        lambda: wh.write_gone(last, last_versions(h).where(F.col("current_flag") == EXPIRED)),
     )
     opened = {r[0]: r[1] for r in h.groupBy("start_date").count().collect()}
     h.unpersist()
@@ -481,6 +528,12 @@ def build_mart(
     h = history.persist()
     h.count()  # fill the cache once before the concurrent writes read it
     facts = sales.daily_sales(h, baseline, lag_days)
+    stored = wh.fact_days()
+    if stored:  # a rebuild: clear the covered days that have no facts any more
+        covered = {r[0] - dt.timedelta(days=lag_days) for r in days.select("snapshot_date").distinct().collect()}
+        filled = {r[0] for r in facts.select("sale_date").distinct().collect()}
+        for day in sorted(stored & covered - filled):
+            wh.replace_facts(day, facts.limit(0))
     run_concurrently(
         *[lambda n=n: wh.append_absent(n, mart.dimension(h, n)) for n in mart.DIMENSIONS],
         lambda: wh.write_facts(facts),

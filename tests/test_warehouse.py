@@ -114,3 +114,32 @@ def test_load_log_of_hand_worked_days(spark):
         (D2, "incremental", 5, 9, 4, 5, 1),
         (D3, "incremental", 3, 6, 3, 3, 0),
     }
+
+
+def test_every_day_of_a_bootstrapped_history_can_be_loaded_again(spark):
+    """A day is given alone, unchanged and then with one more listing; the days after it keep their own rows."""
+    from builders import listing
+    from test_history_sales import D1, D2, D3, make_catalog, rows
+
+    root, known = new_workspace(spark, "test-reload"), rows()
+    seed_warehouse(make_catalog(spark, known), root)
+    wh = warehouse.Warehouse(spark, root)
+    for day, added in ((D2, []), (D3, [listing(D3, 8, 3, 20)]), (D2, [listing(D2, 8, 3, 20)]), (D1, [listing(D1, 8, 3, 20)])):
+        known = known + added
+        cat = make_catalog(spark, known)
+        alone = cat.snapshots.where(F.col("snapshot_date") == day)
+        warehouse.load_day(spark, root, alone, cat.totals, cat.registry, day)
+        assert spark_rows(wh.history(), HISTORY_COLUMNS) == spark_rows(cat.history, HISTORY_COLUMNS)
+        assert spark_rows(wh.facts(), FACT_COLUMNS) == spark_rows(cat.facts, FACT_COLUMNS)
+
+
+def test_rebuilt_mart_drops_facts_that_are_gone(spark):
+    from test_history_sales import D2, make_catalog, rows
+
+    wh = warehouse.Warehouse(spark, new_workspace(spark, "test-rebuild"))
+    known = rows()
+    for part in (known, [r for r in known if r[0] != D2]):
+        cat = make_catalog(spark, part)
+        days = make_catalog(spark, known).days
+        warehouse.build_mart(wh, cat.history, days, cat.baseline_date)
+        assert spark_rows(wh.facts(), FACT_COLUMNS) == spark_rows(cat.facts, FACT_COLUMNS)

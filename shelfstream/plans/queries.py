@@ -16,8 +16,9 @@ from shelfstream.operators.integrity import integrity_checks
 from shelfstream.operators.joins import rows_absent as absent_rows
 from shelfstream.operators.normalize import normalize_listings as project_listings
 from shelfstream.plans.jobs import pending_days
+from shelfstream.plans.warehouse import Warehouse, build_mart
 from shelfstream.schemas import PRODUCT_TUPLE
-from shelfstream.session import checkpoint_root
+from shelfstream.session import new_workspace
 from shelfstream.sources import tables
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import TRACKED
@@ -429,14 +430,15 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the history and mart invariants (all expected to be 0).
 
     The history feeds every check, so it is written once to the checkpoint folder and read
-    back by all of them instead of being recomputed per branch.
+    back by all of them instead of being recomputed per branch.  The mart is built from it and
+    checked as stored.
     """
     cat = Catalog(spark, data_dir)
-    checkpoint_root(spark)
+    wh = Warehouse(spark, new_workspace(spark, "integrity"))
     history = cat.history.checkpoint(eager=True)
-    facts = sales.daily_sales(history, cat.baseline_date, cat.lag_days)
-    dims = {n: (cat.dimension(n) if n == "time_dim" else mart.dimension(history, n)) for n in mart.MART_TABLES if n != "daily_sale_fact"}
-    return integrity_checks(history, cat.accepted_listings, facts, dims)
+    build_mart(wh, history, cat.days, cat.baseline_date, cat.lag_days, report_sizes=False)
+    dims = {n: wh.mart_table(n) for n in mart.MART_TABLES if n != "daily_sale_fact"}
+    return integrity_checks(history, cat.accepted_listings, wh.facts(), dims)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,8 +266,10 @@ class Warehouse:
         return {_as_date(n.removeprefix("sale_date=")) for n in names if n.startswith("sale_date=")}
 
     def facts(self) -> DataFrame:
-        df = self.mart_table("daily_sale_fact")
-        return df.select(*FACT_COLUMNS) if df is not None else None
+        """The stored facts; empty if there are none yet."""
+        if not self.has_files(self.path("mart", "daily_sale_fact")):
+            return self._empty(sales_fact_schema()).select(*FACT_COLUMNS)
+        return self.mart_table("daily_sale_fact").select(*FACT_COLUMNS)
 
     def loaded_reporting_days(self) -> DataFrame | None:
         return self.mart_table("time_dim")

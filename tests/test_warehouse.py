@@ -133,6 +133,20 @@ def test_every_day_of_a_bootstrapped_history_can_be_loaded_again(spark):
         assert spark_rows(wh.facts(), FACT_COLUMNS) == spark_rows(cat.facts, FACT_COLUMNS)
 
 
+def test_integrity_check_finds_a_missing_dimension_row(spark):
+    from shelfstream.operators.integrity import integrity_checks
+    from test_history_sales import make_catalog, rows
+
+    cat, wh = make_catalog(spark, rows()), warehouse.Warehouse(spark, new_workspace(spark, "test-integrity"))
+    warehouse.build_mart(wh, cat.history, cat.days, cat.baseline_date)
+    dims = {n: wh.mart_table(n) for n in ("product_dim", "rating_dim", "discount_dim", "shop_dim", "time_dim")}
+    found = {r.check: r.violations for r in integrity_checks(cat.history, cat.accepted_listings, wh.facts(), dims).collect()}
+    assert len(found) == 5 and set(found.values()) == {0}
+    dims["shop_dim"] = dims["shop_dim"].limit(0)
+    found = {r.check: r.violations for r in integrity_checks(cat.history, cat.accepted_listings, wh.facts(), dims).collect()}
+    assert found.pop("fact_keys_exist") == 6 and set(found.values()) == {0}
+
+
 def test_rebuilt_mart_drops_facts_that_are_gone(spark):
     from test_history_sales import D2, make_catalog, rows
 

@@ -2,9 +2,10 @@
 
 Pages of one host share a template.  Structural elements with the same occurrence vector over
 the host's pages form an equivalence class; the class of the page body is the template, and its
-elements nest into regions.  The deepest region that holds most of the host's running text is
-the slot for the article, which is then cut into blocks.  Occurrence vectors are compared by a
-commutative hash that Spark sums up, so a host may have any number of pages.
+elements nest into regions.  Text outside the article's slot belongs to the template, so it is
+the same on every page: the slot is the deepest region that leaves out only such text, and is
+then cut into blocks.  Occurrence vectors and the text around a region are compared by
+commutative hashes that Spark combines, so a host may have any number of pages.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ REGIONS = {"html", "body", "div", "main", "article", "section", "header", "cente
 BLOCKS = REGIONS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption", "hr", "address", "thead", "tfoot", "th", "caption", "details", "summary", "fieldset", "legend"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "col", "area", "base", "embed", "source", "track", "wbr"}
 LEAST_SHARE = 0.6
+_HASH = (1 << 62) - 1
+
+
+def _sums(regions: list[tuple[int, int, int]], own: list[int]) -> list[int]:
+    """Totals of every region and all regions inside it."""
+    for r in range(len(regions) - 1, 0, -1):
+        own[regions[r][2]] += own[r]
+    return own
 
 
 def regions_and_blocks(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, str]]]:
@@ -99,18 +108,20 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, page_id, page in zip(b.column("host").to_pylist(), b.column("spot").to_pylist(), b.column("html").to_pylist(), strict=True):
             regions, blocks = regions_and_blocks(page or "")
-            inside = [0] * len(regions)
+            sizes, hashes = [0] * len(regions), [0] * len(regions)
             for r, text in blocks:
-                inside[r] += len(text)
-            for r in range(len(regions) - 1, 0, -1):
-                inside[regions[r][2]] += inside[r]
+                sizes[r] += len(text)
+                hashes[r] += xxhash.xxh64_intdigest(text)
             seen: dict[int, list[int]] = {}
-            for (path, depth, _), size in zip(regions, inside, strict=True):
-                got = seen.setdefault(path, [depth, 0, 0])
+            for (path, depth, _), size, inside in zip(regions, _sums(regions, sizes), _sums(regions, hashes), strict=True):
+                got = seen.setdefault(path, [depth, 0, 0, 0])
                 got[1] += 1
                 got[2] += size
-            rows += [(host, path, depth, count * page_id, size) for path, (depth, count, size) in seen.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], t) for t in (pa.string(), *[pa.int64()] * 4)], ["host", "path", "depth", "vector", "size"])
+                got[3] += inside
+            whole = hashes[0]
+            rows += [(host, path, depth, count * page_id, size, (whole - inside if path else whole) & _HASH) for path, (depth, count, size, inside) in seen.items()]
+        names = ["host", "path", "depth", "vector", "size", "rest"]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], t) for t in (pa.string(), *[pa.int64()] * 5)], names)
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +148,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     spot = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 24).alias("spot")
-    found = rows.where("html != ''").select("host", spot, "html").mapInArrow(_occurrences, "host string, path long, depth long, vector long, size long")
-    classes = found.groupBy("host", "path").agg(F.sum("vector").alias("vector"), F.sum("size").alias("size"), F.max("depth").alias("depth"))
-    root = classes.where("path = 0").select("host", F.col("vector").alias("every"), F.col("size").alias("whole"))
-    template = classes.join(root, "host").where((F.col("vector") == F.col("every")) & (F.col("size") >= LEAST_SHARE * F.col("whole")) & (F.col("path") != 0))
+    found = rows.where("html != ''").select("host", spot, "html").mapInArrow(_occurrences, "host string, path long, depth long, vector long, size long, rest long")
+    classes = found.groupBy("host", "path").agg(
+        F.sum("vector").alias("vector"), F.sum("size").alias("size"), F.max("depth").alias("depth"), F.min("rest").alias("low"), F.max("rest").alias("high")
+    )
+    root = classes.where("path = 0").select("host", F.col("vector").alias("every"), F.col("size").alias("whole"), (F.col("low") != F.col("high")).alias("varied"))
+    same_rest = (F.col("low") == F.col("high")) & (F.col("varied") | (F.col("high") == 0))
+    template = classes.join(root, "host").where((F.col("vector") == F.col("every")) & (F.col("size") >= LEAST_SHARE * F.col("whole")) & same_rest & (F.col("path") != 0))
     slots = template.groupBy("host").agg(F.max(F.struct("depth", "path"))["path"].alias("slot"))
     return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(_slots, "page_id long, url string, text string")

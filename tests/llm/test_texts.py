@@ -53,6 +53,15 @@ def test_main_text_follows_the_template(spark):
     assert (got[10], got[11], got[12]) == ("", "plain < text", "")
 
 
+def test_main_text_keeps_all_regions_of_the_article(spark):
+    page = "<body><div id=top>Daily</div><article><h1>Title {0}</h1><section class=lead>Lead {0}</section><div class=text>{1}</div></article><div>Elsewhere</div>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, f"long{i} " * 50)) for i in range(4)]
+    rows += [(10 + i, f"http://copies.example/{i}", page.format(0, "long " * 50)) for i in range(2)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[2] == "Title 2\n\nLead 2\n\n" + " ".join(["long2"] * 50)
+    assert "Title 0\n\nLead 0\n\nlong long" in got[10] and got[10] == got[11]
+
+
 def test_pieces_give_the_best_segmentations_and_restore_the_text(spark):
     pieces = Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 

@@ -26,10 +26,15 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 #: Elements that never belong to an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "head", "svg", "dialog", "menu"} | RAW
-#: Words in class, id or role that mark a part beside the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|outbrain|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[\s_-]|$)", re.I
+#: Words that mark a part beside the article where a whole class, id or role consists of them and of ``NEUTRAL`` ones.
+ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header masthead menu "
+    "modal nav navbar navigation newsletter notice outbrain pagination popup promo promos promotion promoted related respond share sharing sidebar social sponsor sponsored "
+    "sponsors subscribe toolbar widget".split()
+)
+NEUTRAL = set(
+    "area bar block bottom box button buttons center container desktop form global icons inner item items left link links list main mobile module outer panel posts primary right "
+    "secondary section signup site slot sticky stories top unit wrap wrapper".split()
 )
 #: Elements that structure a page; only these make up a template.
 REGIONS = {"html", "body", "div", "main", "article", "section", "header", "center", "table", "tbody", "tr", "td"}
@@ -40,6 +45,16 @@ LEAST_SHARE = 0.6
 _HASH = (1 << 62) - 1
 
 
+def names_aside(names: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a part beside the article; within an article, a header is the article's own."""
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[_-]+", name) if w and not w.isdigit()}
+        marks = words & ASIDE_WORDS
+        if marks and words <= ASIDE_WORDS | NEUTRAL and not (in_article and marks == {"header"}):
+            return True
+    return False
+
+
 def _sums(regions: list[tuple[int, int, int]], own: list[int]) -> list[int]:
     """Totals of every region and all regions inside it."""
     for r in range(len(regions) - 1, 0, -1):
@@ -47,6 +62,29 @@ def _sums(regions: list[tuple[int, int, int]], own: list[int]) -> list[int]:
     return own
 
 
+def _without_named(regions: list[tuple[int, int, int]], blocks: list[tuple[int, str]], named: set[int], articles: list[int]) -> list[tuple[int, str]]:
+    """The blocks outside regions that only their name marks as beside the article.
+
+    A region that holds most of the article's text stays whatever its name.  The article is the
+    largest element of that kind, or the whole page if there is none.
+    """
+    own = [0] * len(regions)
+    for r, text in blocks:
+        own[r] += len(text)
+    size = _sums(regions, own)
+    article = max(articles, key=size.__getitem__, default=0)
+    around, at = set(), article
+    while at >= 0:
+        around.add(at)
+        at = regions[at][2]
+    within, gone = [False] * len(regions), [False] * len(regions)
+    for r, (_, _, parent) in enumerate(regions):
+        within[r] = r == article or r > 0 and within[parent]
+        most = r in around or within[r] and 2 * size[r] > size[article]
+        gone[r] = r > 0 and gone[parent] or r in named and not most
+    return [b for b in blocks if not gone[b[0]]]
+
+
 def regions_and_blocks(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, str]]]:
     """The structural regions of a page as (path hash, depth, parent), and its text blocks with the region each is in.
 
@@ -55,6 +93,8 @@ def regions_and_blocks(page: str) -> tuple[list[tuple[int, int, int]], list[tupl
     regions, blocks, part = [(0, 0, -1)], [], []
     stack: list[tuple[str, int, bool]] = []  # tag, region, aside
     region, aside, at, raw = 0, False, 0, ""
+    named: set[int] = set()
+    articles: dict[str, list[int]] = {"article": [], "main": []}
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(part)).split()) if part else ""
@@ -90,17 +130,22 @@ def regions_and_blocks(page: str) -> tuple[list[tuple[int, int, int]], list[tupl
         elif tag in REGIONS or tag in ASIDE:
             attributes = m[3] or m[6] or ""
             names = " ".join(x for found in _NAMES.findall(attributes) for x in found if x)
-            beside = tag in ASIDE or tag == "header" and not any(s[0] == "article" for s in stack)
-            aside = aside or tag not in ("html", "body") and (beside or bool(ASIDE_NAMES.search(names) or _HIDDEN.search(attributes)))
+            in_article = any(s[0] == "article" for s in stack)
+            beside = tag in ASIDE or tag == "header" and not in_article
+            aside = aside or tag not in ("html", "body") and (beside or bool(_HIDDEN.search(attributes)))
             if tag in REGIONS and not aside:
                 path = xxhash.xxh64_intdigest(f"{regions[region][0]}>{tag}.{names}") >> 2
                 regions.append((path, regions[region][1] + 1, region))
                 region = len(regions) - 1
+                if tag in articles:
+                    articles[tag].append(region)
+                if names and tag not in ("html", "body") and names_aside(names, in_article):
+                    named.add(region)
             stack.append((tag, region, aside))
     if not raw and not aside:
         part.append(page[at:])
     end_block()
-    return regions, blocks
+    return regions, _without_named(regions, blocks, named, articles["article"] or articles["main"]) if named else blocks
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,23 @@ def test_main_text_keeps_all_regions_of_the_article(spark):
     assert "Title 0\n\nLead 0\n\nlong long" in got[10] and got[10] == got[11]
 
 
+def test_main_text_survives_names_of_wrappers(spark):
+    body = "<div class='entry-header'><h1>Title</h1></div><p>" + "text " * 30
+    pages = [
+        f"<main class='has-sidebar'>{body}</main>",
+        f"<div id='content-sidebar-wrap'>{body}</div>",
+        f"<article class='post comments-open'>{body}</article>",
+        f"<div class='sidebar-right'><article>{body}</article></div>",
+        f"<div class='widget'>{body}</div>",
+        f"<article><div class='header'><h1>Title</h1></div><p>{'text ' * 30}</article>",
+    ]
+    beside = "<div class='site-header'>no</div>{}<div class='cookie-banner'>no</div><section id=comments>no</section>"
+    rows = [(i, f"http://h{i}.example/", beside.format(p)) for i, p in enumerate(pages)]
+    rows.append((9, "http://h9.example/", f"<article>{body}</article><div class='comments-area'><article>{'no ' * 40}</article>{'no ' * 200}</div>"))
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys([*range(len(pages)), 9], "Title\n\n" + " ".join(["text"] * 30))
+
+
 def test_pieces_give_the_best_segmentations_and_restore_the_text(spark):
     pieces = Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 

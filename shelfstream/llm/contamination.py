@@ -2,7 +2,8 @@
 
 The benchmark's words span a TF-IDF space whose latent directions are fitted on all documents.
 Documents are read in overlapping passages, and a passage whose cosine with a benchmark item is
-high enough becomes a candidate.  Candidates are confirmed on the text around them: most of the
+high enough becomes a candidate.  Long items are searched as overlapping parts of a passage's
+length, and short ones in passages of their own length.  Candidates are confirmed on the text around them: most of the
 item must appear in order, as a longest common subsequence of words, and so must most of its
 rarest words, which stand for its answer.  Light paraphrases pass both checks.
 """
@@ -22,7 +23,10 @@ from shelfstream.llm.text import distinct, row_blocks, word_hashes
 RANK = 64
 STRIDE = 16  # passages are two strides long
 COSINE = 0.45
-REACH = 0.3  # least length of a passage along an item, as a share of the item; half of the item lies in some passage
+REACH = 0.3  # least length of a passage along an item or part, as a share of it
+SHORT = 12  # items of fewer words would drown in a passage
+LONG = 4 * STRIDE  # of items up to this many words, half lies in some passage
+COSINES_AT_ONCE = 1 << 24
 COMMON_SHARE = 0.75
 ANSWER_SHARE = 0.6
 ANSWER_PART = 0.25  # share of an item's distinct words, the rarest, that count as its answer
@@ -74,37 +78,59 @@ class Vocabulary:
         return np.sqrt(counts / np.maximum(np.diff(offsets), 1)[:, None])
 
 
-def _candidates(words: np.ndarray, offsets: np.ndarray, known: Vocabulary, space: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, first word of the passage, item and cosine of all passages close to an item."""
-    cells = -(-np.diff(offsets) // STRIDE)
-    first_cell = np.concatenate([[0], np.cumsum(cells)])
+def _close(passages: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Passage, vector and cosine of all close pairs, in parts of bounded size."""
+    full = np.linalg.norm(vectors, axis=1)
+    step = max(1, COSINES_AT_ONCE // len(vectors))
+    for k in range(0, len(passages), step):
+        some = passages[k : k + step]
+        along, size = some @ vectors.T, np.linalg.norm(some, axis=1)
+        row, item = np.nonzero((along >= COSINE * size[:, None] * full) & (along >= REACH * full**2) & (along > 0))
+        yield row + k, item, along[row, item] / size[row] / full[item]
+
+
+def _candidates(words: np.ndarray, offsets: np.ndarray, known: Vocabulary, space: np.ndarray, wanted: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+    """Text, first word and length of the passage, item and cosine of all passages close to an item.
+
+    ``wanted`` has vectors and their items by the length of the passages to compare them with.
+    """
     at, number = known.find(words)
+    if not len(at):
+        return
     text = np.searchsorted(offsets, at, "right") - 1
-    cell = first_cell[text] + (at - offsets[text]) // STRIDE
-    if not len(cell):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0),)
-    begin = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-    found = cell[begin]
-    part = np.zeros((first_cell[-1] + 1, space.shape[1]), np.float32)
-    part[found] = np.add.reduceat(space[number], begin, axis=0)
-    of = np.repeat(np.arange(len(cells)), cells)
-    inside = np.append(of[1:] == of[:-1], False)
-    part[:-1][inside] += part[1:][inside]  # each row is only read after it: the next cell is still a single one
-    along, size, full = part[:-1] @ items.T, np.linalg.norm(part[:-1], axis=1), np.linalg.norm(items, axis=1)
-    row, item = np.nonzero((along >= COSINE * size[:, None] * full) & (along >= REACH * full**2) & (along > 0))
-    return of[row], offsets[of[row]] + (row - first_cell[of[row]]) * STRIDE, item, along[row, item] / size[row] / full[item]
+    for length, (vectors, of_item) in wanted.items():
+        if length < 2 * STRIDE:
+            ends = np.searchsorted(at, np.minimum(at + length, offsets[text + 1]))
+            for k in range(0, len(at), 1 << 15):  # a passage begins at every known word
+                end = ends[k : k + (1 << 15)]
+                sums = np.zeros((end[-1] - k + 1, space.shape[1]))
+                np.cumsum(space[number[k : end[-1]]], axis=0, dtype=np.float64, out=sums[1:])
+                for row, vector, cosine in _close((sums[end - k] - sums[: len(end)]).astype(np.float32), vectors):
+                    yield from zip(text[row + k], at[row + k], [length] * len(row), of_item[vector], cosine, strict=True)
+            continue
+        cells = -(-np.diff(offsets) // STRIDE)
+        first_cell = np.concatenate([[0], np.cumsum(cells)])
+        cell = first_cell[text] + (at - offsets[text]) // STRIDE
+        begin = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        part = np.zeros((first_cell[-1] + 1, space.shape[1]), np.float32)
+        part[cell[begin]] = np.add.reduceat(space[number], begin, axis=0)
+        of = np.repeat(np.arange(len(cells)), cells)
+        inside = np.append(of[1:] == of[:-1], False)
+        part[:-1][inside] += part[1:][inside]  # each row is only read after it: the next cell is still a single one
+        for row, vector, cosine in _close(part[:-1], vectors):
+            yield from zip(of[row], offsets[of[row]] + (row - first_cell[of[row]]) * STRIDE, [length] * len(row), of_item[vector], cosine, strict=True)
 
 
 def _search(sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, space, vectors, items, answers, item_ids = sent.value
+        known, space, wanted, items, answers, item_ids = sent.value
         for batch in batches:
             for b in row_blocks(batch, "text"):
                 words, offsets = word_hashes(b.column("text"))
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for text, start, item, cosine in zip(*_candidates(words, offsets, known, space, vectors), strict=True):
+                for text, start, length, item, cosine in _candidates(words, offsets, known, space, wanted):
                     size = len(items[item])
-                    low, high = max(offsets[text], start - size), min(offsets[text + 1], start + 2 * STRIDE + size)
+                    low, high = max(offsets[text], start - size), min(offsets[text + 1], start + length + size)
                     near = words[low:high].tolist()
                     there = set(near)
                     answer = sum(w in there for w in answers[item]) / len(answers[item])
@@ -132,16 +158,22 @@ def _one_part(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
         return None
     known = Vocabulary(words)
     space, idf = fit_latent(documents, known.terms, len(known.words), min(RANK, len(known.words)), folded=True)
-    vectors, items, answers = [], [], []
+    parts: dict[int, list[tuple[np.ndarray, int]]] = {}
+    items, answers = [], []
     for i in full:
         own = words[offsets[i] : offsets[i + 1]]
         _, number = known.find(own)
-        vectors.append(space[number].sum(axis=0))
+        size, passage = len(own), 2 * STRIDE
+        begins = [*range(0, size - passage, STRIDE), size - passage] if size > LONG else [0]
+        for begin in begins:
+            part = number[begin : begin + passage] if size > LONG else number
+            parts.setdefault(size if size < SHORT else passage, []).append((space[part].sum(axis=0), len(items)))
         single = distinct(number)
         rarest = single[np.argsort(-idf[single], kind="stable")][: max(1, round(ANSWER_PART * len(single)))]
         items.append(own.tolist())
         answers.append(known.words[rarest].tolist())
-    sent = documents.sparkSession.sparkContext.broadcast((known, space, np.stack(vectors), items, answers, rows["item_id"].to_numpy()[full].tolist()))
+    wanted = {length: (np.stack([v for v, _ in some]), np.array([i for _, i in some])) for length, some in parts.items()}
+    sent = documents.sparkSession.sparkContext.broadcast((known, space, wanted, items, answers, rows["item_id"].to_numpy()[full].tolist()))
     schema = "doc_id long, item_id long, common_share double, answer_share double, cosine double"
     return documents.select("doc_id", "text").mapInArrow(_search(sent), schema)
 
@@ -150,7 +182,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item whose passage it holds, with the shares of the item found.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Null and
-    empty texts match nothing.  A benchmark of many items is searched in parts of bounded size.
+    empty texts match nothing.  ``cosine`` is that of the closest passage, for a long item with a part of it.  A benchmark of many items is searched in parts of bounded size.
     Rows that share an id are searched each, so a repeated row gives repeated results.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")

@@ -152,3 +152,15 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     docs += [(200, f"{docs[3][1]} {' '.join(light)}"), (201, None), (202, "")]
     found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([*items, (50, None), (51, "")], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100 + k, k) for k, _ in items} | {(200, 0)}
+
+
+def test_leaks_of_any_length_are_found(spark):
+    rng = random.Random(5)
+    words = [f"w{i}x" for i in range(3000)]
+    sizes = [1, 3, 5, 6, 8, 11, 12, 16, 40, 64, 65, 110, 150, 200, 500]
+    items = [(k, " ".join(rng.sample(words, k=sizes[k // 8]))) for k in range(8 * len(sizes))]
+    around = " ".join(t for _, t in items).split()  # the words around the copies are benchmark words too
+    docs = [(k, " ".join([*rng.choices(around, k=rng.randrange(90, 130)), t, *rng.choices(around, k=100)])) for k, t in items]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).where("item_id = doc_id")
+    missing = {k for k, _ in items} - {r.doc_id for r in found.collect()}
+    assert not missing, [sizes[k // 8] for k in sorted(missing)]

@@ -83,27 +83,6 @@ class Pieces:
                 piece = get(text[start:end])
         return best, edges
 
-    def best(self, text: str) -> tuple[array, float, float]:
-        """Ids of the best segmentation of a stretch, its score, and what the runner-up loses against it (infinity if there is none).
-
-        These are the first steps of the search in ``segmentations``: since the heuristic is exact, the
-        cheapest way that branches off the best one is the runner-up, and it need not be walked.
-        """
-        best, edges = self.lattice(text)
-        at, gap, back = len(text), math.inf, []
-        while at:
-            top, follow = best[at], None
-            for edge in edges[at]:
-                loss = top - edge[0]
-                if loss == 0 and follow is None:
-                    follow = edge
-                elif loss < gap:
-                    gap = loss
-            at = follow[1]
-            back.append(follow)
-        back.reverse()
-        return self.spell(text, [(piece, start) for _, start, piece in back]), best[-1], gap
-
     def spell(self, text: str, path: list[tuple[int, int]]) -> array:
         """The ids of a path of (id, start); characters without a piece become bytes."""
         found = array("i")
@@ -138,43 +117,67 @@ class Pieces:
             out.append((best[size] - loss, self.spell(text, steps)))
         return out
 
-    def encode(self, text: str) -> tuple[array, float, float]:
-        """Ids of the best segmentation, its score, and the score of the second best (minus infinity if there is none)."""
-        out, score, gap, found = array("i"), 0.0, math.inf, self.found
-        for stretch in _STRETCH.findall(" " + text):
-            got = found.get(stretch)
-            if got is None:
-                got = self.older.get(stretch)
-                if got is None:
-                    got = self.best(stretch)
-                if len(found) >= CACHED:
-                    self.older, self.found = found, {}
-                    found = self.found
-                found[stretch] = got
-            out.extend(got[0])
-            score += got[1]
-            if got[2] < gap:
-                gap = got[2]
-        return out, score, score - gap
+    def runner_up(self, stretch: str) -> tuple[array, float, float]:
+        """Ids of the best segmentation of a stretch, its score, and what the second best loses against it (infinity if there is none)."""
+        got = self.found.get(stretch) or self.older.get(stretch)
+        if got is None:
+            (score, ids), *second = self.segmentations(stretch, 2)
+            got = ids, score, score - second[0][0] if second else math.inf
+        if len(self.found) >= CACHED:
+            self.older, self.found = self.found, {}
+        self.found[stretch] = got
+        return got
 
     def decode(self, ids) -> str:
         """The text that ids stand for, without the space that encoding puts in front."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
-def best_of_text(pieces: Pieces, text: str, n: int) -> list[tuple[float, list[int]]]:
-    """The ``n`` best segmentations of a whole text, merged from those of its stretches."""
-    merged: list[tuple[float, list[int]]] = [(0.0, [])]
+def best_of_text(pieces: Pieces, text: str, n: int) -> list[tuple[float, array]]:
+    """The ``n`` best segmentations of a whole text with their scores, merged from those of its stretches.
+
+    Only the ``n - 1`` stretches whose second best loses least can differ from their best.
+    """
+    out, score = array("i"), 0.0
+    open_: list[tuple[float, int, str]] = []  # negative loss, place and text of these stretches
+    limit = math.inf if n > 1 else -math.inf
     for stretch in _STRETCH.findall(" " + text):
+        ids, own, loss = pieces.found.get(stretch) or pieces.runner_up(stretch)
+        if loss < limit:
+            (heapq.heappush if len(open_) < n - 1 else heapq.heapreplace)(open_, (-loss, len(out), stretch))
+            if len(open_) == n - 1:
+                limit = -open_[0][0]
+        out.extend(ids)
+        score += own
+    merged: list[tuple[float, tuple]] = [(0.0, ())]
+    for _, at, stretch in sorted(open_, key=lambda o: o[1]):
         options = pieces.segmentations(stretch, n)
-        merged = heapq.nlargest(n, ((a + b, x + list(y)) for a, x in merged for b, y in options), key=lambda s: s[0])
-    return merged
+        top, size = options[0][0], len(options[0][1])
+        merged = heapq.nsmallest(n, ((a + top - b, (*x, (at, size, y))) for a, x in merged for b, y in options), key=lambda m: m[0])
+    best = [(score, out)]
+    for loss, changes in merged[1:]:
+        ids, done = array("i"), 0
+        for at, size, other in changes:
+            ids += out[done:at] + other
+            done = at + size
+        best.append((score - loss, ids + out[done:]))
+    return best
+
+
+def _starts(lists: list) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32))
+
+
+def _lists(ids: list[array]) -> pa.ListArray:
+    flat = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(x, np.int32) for x in ids)])
+    return pa.ListArray.from_arrays(_starts(ids), pa.array(flat))
 
 
-def encode_documents(documents: DataFrame, model: str | None = None, keep_text: bool = False) -> DataFrame:
-    """``doc_id``, ``pieces`` (ids), ``score`` and ``next_score`` of every document; with ``keep_text`` also ``text`` and what the ids decode to.
+def encode_documents(documents: DataFrame, model: str | None = None, keep_text: bool = False, n: int = 2) -> DataFrame:
+    """``doc_id``, ``pieces`` (ids), ``score`` and ``others`` of every document; with ``keep_text`` also ``text`` and what the ids decode to.
 
-    ``next_score`` is that of the runner-up among all segmentations of the text.  A null text
+    ``pieces`` is the best segmentation of the text, and ``others`` are the ``n - 1`` next best
+    with their scores, best first; fewer if the text has no more.  A null text
     is encoded as an empty one, which has one piece, the leading space.
     """
     sent = documents.sparkSession.sparkContext.broadcast(Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
@@ -184,14 +187,14 @@ def encode_documents(documents: DataFrame, model: str | None = None, keep_text:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)
-                coded = [pieces.encode(t or "") for t in b.column("text").to_pylist()]
-                starts = np.concatenate([[0], np.cumsum([len(c[0]) for c in coded])]).astype(np.int32)
-                flat = np.concatenate([np.frombuffer(c[0], np.int32) for c in coded])
-                columns = [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat)), pa.array([c[1] for c in coded]), pa.array([c[2] for c in coded])]
+                coded = [best_of_text(pieces, t or "", n) for t in b.column("text").to_pylist()]
+                others = [o for c in coded for o in c[1:]]
+                further = pa.StructArray.from_arrays([_lists([ids for _, ids in others]), pa.array([score for score, _ in others], pa.float64())], ["pieces", "score"])
+                columns = [b.column("doc_id"), _lists([c[0][1] for c in coded]), pa.array([c[0][0] for c in coded]), pa.ListArray.from_arrays(_starts([c[1:] for c in coded]), further)]
                 if keep_text:
-                    columns += [b.column("text"), pa.array([pieces.decode(c[0]) for c in coded], pa.string())]
+                    columns += [b.column("text"), pa.array([pieces.decode(c[0][1]) for c in coded], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id long, pieces array<int>, score double, next_score double" + ", text string, decoded string" * keep_text
+    schema = "doc_id long, pieces array<int>, score double, others array<struct<pieces:array<int>,score:double>>" + ", text string, decoded string" * keep_text
     names = [c.split()[0] for c in schema.split(", ")]
     return documents.select("doc_id", "text").mapInArrow(run, schema)

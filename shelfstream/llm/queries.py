@@ -66,10 +66,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best segmentation of every document with its score and the runner-up's, and whether decoding restores the text."""
+    """The two best segmentations of every document with their scores, and whether decoding restores the text."""
     documents = read_table(spark, data_dir, "documents")
-    coded = pieces.encode_documents(documents.select("doc_id", "text"), keep_text=True)
-    return coded.select("doc_id", "pieces", "score", "next_score", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = pieces.encode_documents(documents.select("doc_id", "text"), keep_text=True, n=2)
+    second = F.get("others", F.lit(0))
+    return coded.select("doc_id", "pieces", "score", second["pieces"].alias("next_pieces"), F.coalesce(second["score"], F.lit(float("-inf"))).alias("next_score"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

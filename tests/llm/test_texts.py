@@ -98,8 +98,14 @@ def test_pieces_give_the_best_segmentations_and_restore_the_text(spark):
     texts = ["Hello  world\n\n ▁x 漢字🏴", "", None, "a" * 3000, " lead and trail "]
     rows = encode_documents(spark.createDataFrame(list(enumerate(texts)), DOCS), keep_text=True).collect()
     assert all(r.decoded == (r.text or "") for r in rows)
-    two = best_of_text(pieces, "some words here", 2)
-    assert np.allclose([two[0][0], two[1][0]], pieces.encode("some words here")[1:])
+    assert all(len(r.others) == 1 and r.others[0].score <= r.score and r.others[0].pieces != r.pieces for r in rows if r.text)
+    assert all(pieces.decode(r.others[0].pieces) == r.text for r in rows if r.text)
+    for text in ("the an the", "some of it"):
+        best = sorted((sum(s) for s in itertools.product(*(list(every(" " + w)) for w in text.split()))), reverse=True)
+        for n in (1, 2, 7):
+            got = best_of_text(pieces, text, n)
+            assert np.allclose([s for s, _ in got], best[:n]) and len({tuple(ids) for _, ids in got}) == n
+            assert all(pieces.decode(ids) == text for _, ids in got)
 
 
 def test_forward_backward_matches_enumeration():

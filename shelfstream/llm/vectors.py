@@ -123,34 +123,15 @@ def _compare(similarity: float, width: int):
     return run
 
 
-def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
-    """One row per row of ``embeddings`` (``vec_id``, ``embedding``; other columns are ignored).
-
-    ``n_links`` is the number of other vectors with a cosine of at least ``similarity``,
-    ``component_id`` the smallest id reachable by links, and ``kept`` true where that is the
-    vector's own id.  Vectors that are null, zero, not finite, or of another length than most
-    link with nothing.  Rows that share an id count as one vector, the largest of them.
-    """
-    spark = embeddings.sparkSession
-    work = new_workspace(spark, "near-vectors")
-    everything = embeddings.select("vec_id", "embedding")
-    fine = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))) & F.exists("embedding", lambda v: v != 0)
-    sound = everything.where(F.col("vec_id").isNotNull() & fine).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    sound.write.parquet(f"{work}/vectors")
-    sound = spark.read.parquet(f"{work}/vectors")
-    common = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    none = everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if common is None:
-        return none
-    width, n = common["width"], common["count"]
-    sound = sound.where(F.size("embedding") == width)
+def _link(sound: DataFrame, width: int, n: int, work: str, similarity: float, recall: float) -> None:
+    """Writes the links among ``n`` vectors of one length to ``work``/links."""
     sample = sound.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
     centroids = min(MOST_CENTROIDS, max(1, round((n / CELL_VECTORS) ** 0.5)))
     first, second, reach = fit_index(np.stack(sample.to_numpy()), centroids, similarity, recall)
 
     kind = sound.schema["embedding"].dataType.simpleString()
     sound.mapInArrow(_place(first, second, reach, width), f"vec_id long, home long, cells array<long>, embedding {kind}").write.parquet(f"{work}/placed")
-    placed = spark.read.parquet(f"{work}/placed")
+    placed = sound.sparkSession.read.parquet(f"{work}/placed")
     visits = placed.select("home", F.explode("cells").alias("cell"))
     size = visits.groupBy("cell").agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("home") == F.col("cell")).alias("own")).where("own > 0")
 
@@ -169,7 +150,30 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall:
     )
     units = residents.union(others).repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
     units.mapInArrow(_compare(similarity, width), "a long, b long, links long").write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
+
+
+def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
+    """One row per row of ``embeddings`` (``vec_id``, ``embedding``; other columns are ignored).
+
+    ``n_links`` is the number of other vectors with a cosine of at least ``similarity``,
+    ``component_id`` the smallest id reachable by links, and ``kept`` true where that is the
+    vector's own id.  Vectors that are null, zero or not finite link with nothing, and vectors of
+    different lengths not with each other.  Rows that share an id count as one vector, the largest of them.
+    """
+    spark = embeddings.sparkSession
+    work = new_workspace(spark, "near-vectors")
+    everything = embeddings.select("vec_id", "embedding")
+    fine = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))) & F.exists("embedding", lambda v: v != 0)
+    sound = everything.where(F.col("vec_id").isNotNull() & fine).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    sound.write.parquet(f"{work}/vectors")
+    sound = spark.read.parquet(f"{work}/vectors")
+    widths = sound.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
+    none = everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if not widths:
+        return none
+    for width, n in widths:
+        _link(sound.where(F.size("embedding") == width), width, n, f"{work}/{width}", similarity, recall)
+    links = spark.read.parquet(*(f"{work}/{width}/links" for width, _ in widths))
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n"))
     found = counts.join(connected_components(links.select("a", "b")).withColumnRenamed("node", "vec_id"), "vec_id")
     return everything.select("vec_id").join(found, "vec_id", "left").select(

@@ -100,3 +100,13 @@ def test_near_vectors_match_brute_force(spark, groups):
     assert sum(r.n_links for r in got.values()) >= 0.97 * linked.sum()
     assert all(got[i].n_links <= linked[i].sum() for i in range(len(x)))
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
+
+
+def test_near_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(16).tolist()) for i in range(50)]
+    short = rng.standard_normal(8).tolist()
+    rows += [(100, short), (101, short), (102, [1.0]), (103, [2.0]), (104, [-1.0]), (105, [1.0] * 5)]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(100, 106)] == [(1, 100, True), (1, 100, False), (1, 102, True), (1, 102, False), (0, 104, True), (0, 105, True)]
+    assert len(got) == len(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import contamination, extraction, language, near_duplicates, pieces, privacy, quality, repeats, toxicity, vectors
+from shelfstream.llm import contamination, extraction, hosts, language, near_duplicates, pieces, privacy, quality, repeats, toxicity, vectors
 from shelfstream.llm.labelled import fold
 from shelfstream.sources.tables import read_table
 
@@ -79,3 +79,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     found = language.detect_languages(documents, language.fit_languages(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches")
+
+
+URL_RULES = (
+    hosts.Rule("allow", "org"),
+    hosts.Rule("block", "example.org", "/es/"),
+    hosts.Rule("block", "example.org", "/en/1"),
+    hosts.Rule("allow", "com", "/fr/"),
+    hosts.Rule("block", "com", "/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the URL of every page; a labelled page is good if its text is, and not toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return hosts.judge_urls(read_table(spark, data_dir, "pages"), outcomes, URL_RULES)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from shelfstream.llm.contamination import common_subsequence, find_leaks
 from shelfstream.llm.extraction import main_text
 from shelfstream.llm.language import detect_languages, fit_languages, forward_backward
-from shelfstream.llm.pieces import MODEL_FILE, Pieces, best_of_text, encode_documents
+from shelfstream.llm.pieces import MODEL_FILE, Pieces, Searched, best_of_texts, encode_documents
 from shelfstream.llm.privacy import mask_personal_data, personal_spans, span_list
 from shelfstream.llm.quality import score_quality
 from shelfstream.llm.text import ngram_hashes, word_hashes
@@ -103,9 +103,10 @@ def test_pieces_give_the_best_segmentations_and_restore_the_text(spark):
     for text in ("the an the", "some of it"):
         best = sorted((sum(s) for s in itertools.product(*(list(every(" " + w)) for w in text.split()))), reverse=True)
         for n in (1, 2, 7):
-            got = best_of_text(pieces, text, n)
+            ids, at, scores, further = best_of_texts(Searched(pieces), pa.array(["0", text]), n)
+            got = [(scores[1], ids[at[1] :]), *(further[1] if n > 1 else [])]
             assert np.allclose([s for s, _ in got], best[:n]) and len({tuple(ids) for _, ids in got}) == n
-            assert all(pieces.decode(ids) == text for _, ids in got)
+            assert all(pieces.decode(ids.tolist()) == text for _, ids in got)
 
 
 def test_forward_backward_matches_enumeration():

@@ -26,7 +26,7 @@ COSINE = 0.45
 REACH = 0.3  # least length of a passage along an item or part, as a share of it
 SHORT = 12  # items of fewer words would drown in a passage
 LONG = 4 * STRIDE  # of items up to this many words, half lies in some passage
-COSINES_AT_ONCE = 1 << 24
+COSINES_AT_ONCE = 1 << 21
 COMMON_SHARE = 0.75
 ANSWER_SHARE = 0.6
 ANSWER_PART = 0.25  # share of an item's distinct words, the rarest, that count as its answer
@@ -125,7 +125,7 @@ def _search(sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, space, wanted, items, answers, item_ids = sent.value
         for batch in batches:
-            for b in row_blocks(batch, "text"):
+            for b in row_blocks(batch, "text", 1 << 20):
                 words, offsets = word_hashes(b.column("text"))
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
                 for text, start, length, item, cosine in _candidates(words, offsets, known, space, wanted):

@@ -13,8 +13,9 @@ def mark_members(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFram
     spot = F.pmod(F.xxhash64(F.col(key)), F.lit(BITS))
     used = ids.toDF("_id").select(F.pmod(F.xxhash64("_id"), F.lit(BITS)).alias("_h"))
     words = used.groupBy(F.shiftright("_h", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_h % 64 as int)))").alias("_bits"))
-    marked = df.withColumn("_h", spot).join(F.broadcast(words), F.shiftright("_h", 6) == F.col("_word"), "left")
-    return marked.withColumn(flag, F.expr("coalesce((shiftright(_bits, cast(_h % 64 as int)) & 1L) = 1L, false)")).drop("_h", "_word", "_bits")
+    marked = df.join(F.broadcast(words), F.shiftright(spot, 6) == words["_word"], "left")
+    bit = F.call_function("shiftright", words["_bits"], F.pmod(spot, F.lit(64)).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return marked.select(*(df[c] for c in df.columns), F.coalesce(bit, F.lit(False)).alias(flag))
 
 
 def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -22,6 +23,8 @@ def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
     Only rows that may have a partner are shuffled.
     """
-    marked = mark_members(df, ids, key, "_some")
-    rest = marked.where("_some").join(ids.toDF("_gone"), F.col(key) == F.col("_gone"), "left_anti")
-    return marked.where("not _some").union(rest).drop("_some")
+    new = "new_" + "".join(df.columns)  # longer than the name of any column, so it is none of them
+    marked = mark_members(df, ids, key, new)
+    rest = marked.where(F.col(f"`{new}`")).drop(new)
+    gone = ids.toDF(new)
+    return marked.where(~F.col(f"`{new}`")).drop(new).union(rest.join(gone, rest[key] == gone[new], "left_anti"))

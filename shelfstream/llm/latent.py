@@ -7,7 +7,7 @@ terms, they are applied to the sum afterwards, and the documents are read once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,12 @@ from shelfstream.llm.sums import sum_vectors
 from shelfstream.llm.text import row_blocks
 
 OVERSAMPLE = 8
+CELLS = 1 << 21  # of a dense term matrix that exist at once
+
+
+def term_blocks(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose term matrices have about ``CELLS`` cells at most, however short the texts are."""
+    return row_blocks(batch, "text", 1 << 20, max(1, CELLS // width))
 
 
 def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], width: int, rank: int, folded: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +39,7 @@ def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], wi
     def partial(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         seen, total, rows = np.zeros(width), np.zeros((width, size)), 0
         for batch in batches:
-            for b in row_blocks(batch, "text"):
+            for b in term_blocks(batch, width):
                 t = terms(b.column("text"))
                 rows += len(t)
                 seen += (t > 0).sum(axis=0)

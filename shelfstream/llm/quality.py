@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shelfstream.llm.labelled import labelled_texts
-from shelfstream.llm.latent import fit_latent, unit_rows
-from shelfstream.llm.text import mix, row_blocks, run_hashes, text_bytes
+from shelfstream.llm.latent import fit_latent, term_blocks, unit_rows
+from shelfstream.llm.text import mix, run_hashes, text_bytes
 
 WIDTH = 4096
 RANK = 48
@@ -79,7 +79,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, carried: tuple[str, .
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in row_blocks(batch, "text"):
+            for b in term_blocks(batch, WIDTH):
                 v = unit_rows(term_frequencies(b.column("text")) @ space.value)
                 yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "label": b.column("label"), "vector": list(v)})
 
@@ -89,7 +89,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, carried: tuple[str, .
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in row_blocks(batch, "text"):
+            for b in term_blocks(batch, WIDTH):
                 v = unit_rows(term_frequencies(b.column("text")) @ space.value)
                 yield pa.RecordBatch.from_arrays([*(b.column(c) for c in carried), pa.array(vote(v, *sent.value))], [*carried, name])
 

@@ -112,10 +112,10 @@ def ngram_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nda
     return mix(total[keep]), np.concatenate([[0], np.cumsum(counts)])
 
 
-def row_blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch whose texts hold about ``most`` bytes, or one longer text."""
+def row_blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch whose texts hold about ``most`` bytes, or one longer text, and of ``rows`` rows at most."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
-    cells = np.cumsum(sizes, dtype=np.int64) // most
+    cells = np.cumsum(sizes, dtype=np.int64) // most + np.arange(len(sizes)) // rows
     cuts = np.flatnonzero(np.diff(cells)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         if b > a:

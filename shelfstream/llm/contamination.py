@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.latent import fit_latent
-from shelfstream.llm.text import distinct, row_blocks, word_hashes
+from shelfstream.llm.text import distinct, gives_back, row_blocks, word_hashes
 
 RANK = 64
 STRIDE = 16  # passages are two strides long
@@ -122,6 +122,7 @@ def _candidates(words: np.ndarray, offsets: np.ndarray, known: Vocabulary, space
 
 
 def _search(sent):
+    @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, space, wanted, items, answers, item_ids = sent.value
         for batch in batches:

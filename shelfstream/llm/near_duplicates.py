@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.filters import mark_members
 from shelfstream.llm.graph import connected_components, local_roots, whole_groups
-from shelfstream.llm.text import distinct, mix, ngram_hashes, row_blocks, word_hashes
+from shelfstream.llm.text import distinct, gives_back, mix, ngram_hashes, row_blocks, word_hashes
 from shelfstream.session import new_workspace
 
 NGRAM = 5
@@ -43,6 +43,7 @@ def _signatures(bands: int, rows: int, n: int):
     factors = rng.integers(0, 1 << 32, bands * rows, np.uint32) | np.uint32(1)
     shifts = rng.integers(0, 1 << 32, bands * rows, np.uint32)
 
+    @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in row_blocks(batch, "text"):
@@ -94,6 +95,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verify(similarity: float, n: int):
+    @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, ["leader", "i", "j"]):
             if t.num_rows < 2:

@@ -25,11 +25,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfstream.llm.text import BLOCK_BYTES, mix, prefix_sums, row_blocks, text_bytes
+from shelfstream.llm.text import BLOCK_BYTES, gives_back, mix, prefix_sums, row_blocks, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED = 1_000_000  # stretches whose segmentations a task keeps
-TEXT_BYTES = 1 << 20  # of texts that are put together at once
+REMEMBERED = 500_000  # stretches whose segmentations a task keeps
+TEXT_BYTES = 1 << 19  # of texts that are put together at once
 SHORT = 48  # bytes of stretches that are searched together
 _SPACE = ord(" ")
 
@@ -336,6 +336,7 @@ def encode_documents(documents: DataFrame, model: str | None = None, keep_text:
     """
     sent = documents.sparkSession.sparkContext.broadcast(Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
 
+    @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searched = Searched(sent.value)
         for whole in batches:

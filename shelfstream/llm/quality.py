@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shelfstream.llm.labelled import labelled_texts
 from shelfstream.llm.latent import fit_latent, term_blocks, unit_rows
-from shelfstream.llm.text import mix, run_hashes, text_bytes
+from shelfstream.llm.text import gives_back, mix, run_hashes, text_bytes
 
 WIDTH = 4096
 RANK = 48
@@ -77,6 +77,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, carried: tuple[str, .
     sc = documents.sparkSession.sparkContext
     space = sc.broadcast(fit_latent(documents, term_frequencies, WIDTH, RANK)[0])
 
+    @gives_back
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in term_blocks(batch, WIDTH):
@@ -87,6 +88,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, carried: tuple[str, .
     known = np.stack(rows["vector"].to_numpy()).astype(np.float32) if len(rows) else np.empty((0, RANK), np.float32)
     sent = sc.broadcast((known, rows["label"].to_numpy(np.float64)))
 
+    @gives_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in term_blocks(batch, WIDTH):

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.text import gives_back
+
 SLICES = 48
 _SCHEMA = "slice int, lane int, part binary"
 
@@ -29,12 +31,14 @@ def sum_vectors(df: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.
     """
     step = -(-length // SLICES)
 
+    @gives_back
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         total = np.asarray(partial(batches), np.float64)
         yield _rows({i: total[i * step : (i + 1) * step] for i in range(SLICES)}, TaskContext.get().partitionId() % 16)
 
+    @gives_back
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for b in batches:

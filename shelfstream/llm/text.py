@@ -7,7 +7,9 @@ word hashes themselves is that of one block of a few megabytes, however long a t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +128,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; faster than numpy's hash-based ``unique`` on large arrays."""
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def gives_back(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function of an Arrow task, which hands freed memory back to the system at its end.
+
+    Spark keeps Python workers for later tasks, and both Arrow and the C library keep what was freed, so that
+    the workers of a long job would hold more and more of an executor's memory.
+    """
+
+    @wraps(run)
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+        if trim:
+            trim(0)
+
+    return task

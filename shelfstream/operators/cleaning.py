@@ -40,19 +40,17 @@ def dedupe_listings(rows: DataFrame, keys: tuple[str, ...] = ("snapshot_date", "
     shuffle, so a listing repeated a huge number of times never reaches one task whole.  The
     remaining rows are shuffled by ``itemid`` and sorted once by (listing, day, pick order);
     ``row_number`` keeps the first.  Rows still tied after the three rules are ordered by
-    their other columns (scalar ones first, largest value first, nulls last), so the pick never
+    their other columns (in table order, largest value first, nulls last), so the pick never
     depends on row order.  The output stays partitioned by ``itemid`` and sorted by
     (``itemid``, ``snapshot_date``), which per-listing windows over days reuse without another
     shuffle or sort.
     """
     others = [c for c in rows.columns if c not in keys]
-    nested = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("struct", "array", "map")}
-    tie_break = [c for c in others if c not in nested] + [c for c in others if c in nested]
     order = [
         F.col("historical_sold").desc_nulls_last(),
         F.col("stock").asc_nulls_last(),
         F.col("staged_at").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in tie_break],
+        *[F.col(c).desc_nulls_last() for c in others],
     ]
     distinct = rows.dropDuplicates().repartition("itemid")
     w = Window.partitionBy("itemid", *[k for k in keys if k != "itemid"]).orderBy(*order)

@@ -43,13 +43,14 @@ def _attrs(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 
 
-def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] = TRACKED) -> DataFrame:
+def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] = TRACKED, first: tuple[str, ...] = ()) -> DataFrame:
     """Full history from normalised listings (one row per listing and day) of accepted days.
 
     A version starts where the listing appears and either was absent on the previous accepted
     day or differs there in any tracked attribute (nulls equal).  It ends (expires) on the
     accepted day after its last appearance; a version seen on the last accepted day stays open.
-    Rows of days not in ``days`` are ignored, so a rejected day is never a deletion.
+    Rows of days not in ``days`` are ignored, so a rejected day is never a deletion.  Columns named in
+    ``first`` are taken from a version's first day, whether they change later or not.
 
     The listing rows are shuffled once by ``itemid`` and sorted once by day: version starts
     (``lag``), version ends (``lead``) and the end of each version (``lead`` over the start and
@@ -75,13 +76,27 @@ def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] =
     # No accepted day follows the last appearance: the version is still open.
     is_open = F.col("_end_date").isNull()
     return out.select(
-        *[F.col(c) for c in tracked],
+        *[F.col(c) for c in (*tracked, *first)],
         F.when(is_open, F.lit(CURRENT)).otherwise(F.lit(EXPIRED)).alias("current_flag"),
         F.col("snapshot_date").alias("start_date"),
         F.when(is_open, F.lit(OPEN_END).cast("date")).otherwise(F.col("_end_date")).alias("expiration_date"),
     )
 
 
+def merge_versions(history: DataFrame, tracked: list[str] = TRACKED) -> DataFrame:
+    """The history with touching versions of equal attributes made one, along whole chains; nulls are equal, text is compared exactly.
+
+    Versions separated by an absence stay apart.  Merging again changes nothing.
+    """
+    by_item = Window.partitionBy("itemid").orderBy("start_date")
+    attrs = _attrs(tracked)
+    continued = F.lag("expiration_date").over(by_item).eqNullSafe(F.col("start_date")) & F.lag(attrs).over(by_item).eqNullSafe(attrs)
+    chained = history.withColumn("_first", ~continued).withColumn("_chain", F.count_if("_first").over(by_item))
+    end = F.max_by(F.struct("current_flag", "expiration_date"), "start_date")
+    merged = chained.groupBy("itemid", "_chain").agg(F.first(attrs).alias("_attrs"), F.min("start_date").alias("start_date"), end.alias("_end"))
+    return merged.select("_attrs.*", "_end.current_flag", "start_date", "_end.expiration_date")
+
+
 def open_versions(listings: DataFrame, day, tracked: list[str] = TRACKED) -> DataFrame:
     """Listings stamped as versions opened on ``day`` (``'Current'``, expiring 2999-12-31)."""
     return listings.select(

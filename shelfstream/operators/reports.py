@@ -8,13 +8,16 @@ very large shop does not load one task with its raw rows.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfstream.functions import week_start
 from shelfstream.functions.columns import PRICE_SCALE
 from shelfstream.operators.cleaning import registry_names
-from shelfstream.schemas import EXPIRED
+from shelfstream.operators.history import backfill_history
+from shelfstream.schemas import CURRENT, EXPIRED
 
 
 def _item_by_start():
@@ -597,3 +600,63 @@ def dashboard_extract(
             "collection_percentage",
         )
     )
+
+
+def price_period_sales(listings: DataFrame, days: DataFrame, facts: DataFrame, last_day) -> DataFrame:
+    """Sales per day in every period of constant price, next to the period before.
+
+    A period covers successive accepted ``days`` on which a listing has the same price.  Periods and
+    facts of a listing are put in one order by date, and each fact belongs to the period that began last,
+    if that has not ended; so no range join is needed.  An open period is counted up to ``last_day``.
+    """
+    found = backfill_history(listings, days, ["itemid", "current_price"], first=("shopid",))
+    ended = F.when(F.col("current_flag") != CURRENT, F.col("expiration_date"))
+    periods = found.select("itemid", F.col("start_date").alias("at"), F.struct("shopid", F.col("current_price").alias("price"), F.col("start_date").alias("from_date"), ended.alias("to_date")).alias("period"))
+    events = periods.unionByName(facts.select("itemid", F.col("sale_date").alias("at"), "quantity", "revenue"), allowMissingColumns=True)
+    so_far = Window.partitionBy("itemid").orderBy("at", F.col("period").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = events.withColumn("period", F.last("period", ignorenulls=True).over(so_far)).where("period is not null")
+    inside = F.col("period.to_date").isNull() | (F.col("at") < F.col("period.to_date"))
+    sums = placed.groupBy("itemid", "period.from_date").agg(
+        F.first("period").alias("p"),
+        F.coalesce(F.sum(F.when(inside, F.col("quantity"))), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(F.when(inside, F.col("revenue"))), F.lit(0.0)).alias("revenue"),
+    )
+    length = F.date_diff(F.coalesce("to_date", F.lit(last_day).cast("date")), "from_date")
+    rows = sums.select("itemid", "from_date", "p.to_date", "p.shopid", "p.price", "units", "revenue").withColumn("days", length)
+    rows = rows.withColumn("units_per_day", F.when(F.col("days") > 0, F.col("units") / F.col("days")))
+    by_item = Window.partitionBy("itemid").orderBy("from_date")
+    before = F.lag(F.struct("to_date", "price", "units_per_day")).over(by_item)
+    touching = F.col("before.to_date") == F.col("from_date")
+    return rows.withColumn("before", before).select(
+        "itemid", "from_date", "to_date", "shopid", "price", "days", "units", "revenue", "units_per_day",
+        F.when(touching, F.col("before.price")).alias("previous_price"),
+        F.when(touching, F.col("before.units_per_day")).alias("previous_units_per_day"),
+    )
+
+
+@F.pandas_udf(T.StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC, which Spark has no function for."""
+    return texts.str.normalize("NFC")
+
+
+def title_words(title) -> F.Column:
+    """The distinct words of a title in code point order, joined by spaces; a word begins with a letter or digit, case and encoding of accents don't matter."""
+    words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"), F.lit(0))
+    return F.array_join(F.array_sort(F.array_distinct(F.split(composed(F.lower(F.array_join(words, " "))), " "))), " ")
+
+
+def rival_offers(listings: DataFrame) -> DataFrame:
+    """Products that several shops offer under the same title words, with the cheapest offer and the distance to the dearest."""
+    offers = listings.where("name is not null and current_price is not null").withColumn("title_words", title_words(F.col("name")))
+    found = offers.where("title_words != ''").groupBy("title_words").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_distinct("shopid").alias("shops"),
+        F.min(F.struct("current_price", "itemid", "shopid")).alias("best"),
+        F.max("current_price").alias("max_price"),
+    )
+    return found.where("shops >= 2").select(
+        "title_words", "offers", "shops", F.col("best.current_price").alias("min_price"), "max_price",
+        F.col("best.itemid").alias("cheapest_itemid"), F.col("best.shopid").alias("cheapest_shopid"),
+        F.when(F.col("best.current_price") != 0, F.col("max_price") / F.col("best.current_price") - 1).alias("price_gap"),
+    )

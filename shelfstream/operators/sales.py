@@ -130,6 +130,19 @@ def daily_sales(history: DataFrame, baseline_date, lag_days: int = 1) -> DataFra
     return sale_rows(history, baseline_date, lag_days).select(*FACT_COLUMNS)
 
 
+def revised_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Facts that appeared, vanished or changed in quantity or revenue from one state of the fact table to another."""
+    figures = F.struct("shopid", "quantity", "revenue")
+    keys = ["sale_date", "itemid"]
+    both = before.select(*keys, figures.alias("_old")).join(after.select(*keys, figures.alias("_new")), keys, "full")
+    same = F.col("_old.quantity").eqNullSafe(F.col("_new.quantity")) & F.col("_old.revenue").eqNullSafe(F.col("_new.revenue"))
+    return both.where(~same).select(
+        *keys,
+        F.coalesce("_new.shopid", "_old.shopid").alias("shopid"),
+        *[F.col(f"_{state}.{c}").alias(f"{state}_{c}") for c in ("quantity", "revenue") for state in ("old", "new")],
+    )
+
+
 def dropped_sales(history: DataFrame, baseline_date) -> DataFrame:
     """Count of sale rows whose revenue is null (a null counter or price), which the fact drops."""
     classified = classify_sales(history, baseline_date)

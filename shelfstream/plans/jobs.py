@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions import sale_date
+from shelfstream.operators import pages
+from shelfstream.operators.cleaning import clean_snapshot
+from shelfstream.operators.normalize import normalize_listings
 from shelfstream.plans import warehouse as wh_mod
 from shelfstream.plans.catalog import Catalog
+from shelfstream.plans.store import SalesStore
 from shelfstream.plans.warehouse import Warehouse
 from shelfstream.session import new_workspace
-from shelfstream.sources import files
+from shelfstream.sources import files, tables
 
 
 def pending_days(days: DataFrame, time_dim: DataFrame, lag_days: int = 1) -> DataFrame:
@@ -147,6 +151,26 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_history(cat, new_workspace(spark, "load-log")).load_log()
 
 
+def load_captured_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales found by loading the captured days on top of the accepted ones.
+
+    As in a replay by hand, captured days pass no gate.  Their rows are staged as one file per shop and day
+    and read back; captures that are set aside are counted next to these files.
+    """
+    cat, store = Catalog(spark, data_dir), SalesStore(spark, new_workspace(spark, "captured-sales"))
+    captures, staged = tables.page_captures(spark, data_dir), new_workspace(spark, "captured")
+    pages.capture_counts(captures).write.parquet(f"{staged}-counts")
+    rows = pages.snapshot_from_captures(captures, cat.registry).where("itemid is not null")
+    written = _materialise(spark, files.stage_snapshot_files(rows, cat.registry, staged), f"{staged}-files")
+    days = sorted(r[0] for r in written.select("snapshot_date").distinct().collect())
+    store.take_over(cat.history, cat.accepted_dates)
+    for day in days:
+        found = files.read_staged(spark, staged, [day]).withColumn("staged_at", F.lit(None).cast("timestamp"))
+        store.load_day(day, normalize_listings(clean_snapshot(found, cat.registry), cat.utc_offset_hours))
+    sold = F.col("sale_date").isin([d - dt.timedelta(days=cat.lag_days) for d in days])
+    return store.table("daily_sale_fact").where(sold).select("sale_date", "itemid", "shopid", "rule", "quantity", "price_unit", "revenue")
+
+
 def write_report_csv(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """A day's completeness report (default: the latest snapshot day) written as CSV and read back."""
     cat = Catalog(spark, data_dir)

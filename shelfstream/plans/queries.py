@@ -16,7 +16,7 @@ from shelfstream.operators.integrity import integrity_checks
 from shelfstream.operators.joins import rows_absent as absent_rows
 from shelfstream.operators.normalize import normalize_listings as project_listings
 from shelfstream.plans.jobs import pending_days
-from shelfstream.plans.warehouse import Warehouse, build_mart
+from shelfstream.plans import warehouse
 from shelfstream.schemas import PRODUCT_TUPLE
 from shelfstream.session import new_workspace
 from shelfstream.sources import tables
@@ -410,6 +410,18 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.listing_lifetime(cat.history, cat.facts, cat.days)
 
 
+def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per day in every period of constant price, next to the period before."""
+    cat = Catalog(spark, data_dir)
+    return reports.price_period_sales(cat.normalized, cat.days, cat.facts, cat.last_accepted)
+
+
+def rival_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that several shops offer under the same title on the latest accepted day."""
+    cat = Catalog(spark, data_dir)
+    return reports.rival_offers(cat.normalized.where(F.col("snapshot_date") == _on_day(cat.last_accepted)))
+
+
 def item_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_sales_totals(Catalog(spark, data_dir).facts)
 
@@ -434,9 +446,9 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     checked as stored.
     """
     cat = Catalog(spark, data_dir)
-    wh = Warehouse(spark, new_workspace(spark, "integrity"))
+    wh = warehouse.Warehouse(spark, new_workspace(spark, "integrity"))
     history = cat.history.checkpoint(eager=True)
-    build_mart(wh, history, cat.days, cat.baseline_date, cat.lag_days, report_sizes=False)
+    warehouse.build_mart(wh, history, cat.days, cat.baseline_date, cat.lag_days, report_sizes=False)
     dims = {n: wh.mart_table(n) for n in mart.MART_TABLES if n != "daily_sale_fact"}
     return integrity_checks(history, cat.accepted_listings, wh.facts(), dims)
 

@@ -64,8 +64,11 @@ cleaned AS (
         historical_sold DESC NULLS LAST, price DESC NULLS LAST, price_min DESC NULLS LAST, price_max DESC NULLS LAST,
         price_before_discount DESC NULLS LAST, price_min_before_discount DESC NULLS LAST,
         price_max_before_discount DESC NULLS LAST, raw_discount DESC NULLS LAST, ctime DESC NULLS LAST,
-        liked_count DESC NULLS LAST, cmt_count DESC NULLS LAST, shop_rating DESC NULLS LAST, image DESC NULLS LAST,
-        item_rating DESC NULLS LAST) AS rn
+        item_rating.rating_star DESC NULLS LAST, item_rating.rating_count[1] DESC NULLS LAST,
+        item_rating.rating_count[2] DESC NULLS LAST, item_rating.rating_count[3] DESC NULLS LAST,
+        item_rating.rating_count[4] DESC NULLS LAST, item_rating.rating_count[5] DESC NULLS LAST,
+        item_rating.rating_count[6] DESC NULLS LAST,
+        liked_count DESC NULLS LAST, cmt_count DESC NULLS LAST, shop_rating DESC NULLS LAST, image DESC NULLS LAST) AS rn
     FROM tagged)
   WHERE rn = 1
 ),

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstream.operators.cleaning import registry_names
-from shelfstream.schemas import RAW_COLUMNS, STAGED_ITEM
+from shelfstream.schemas import LISTING_SNAPSHOT, RAW_COLUMNS, STAGED_ITEM
+from shelfstream.sources.commits import folder_names
 
 REPORT_CSV_COLUMNS = ["status", "shop_name", "total_items", "crawled_items", "percentage"]
 
@@ -122,18 +123,20 @@ def _stream_files(root: str, kind: str):
     return write
 
 
-def stage_snapshot_files(rows: DataFrame, registry: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+def stage_snapshot_files(rows: DataFrame, registry: DataFrame, root: str, partitions: int | None = None, with_staged_at: bool = False) -> DataFrame:
     """Write each registered shop's rows of each day as ``<root>/<y>/<m>/<d>/<shop>.json``.
 
     One JSON array per file, duplicates kept, text exactly as stored (non-ASCII kept as
     UTF-8).  Writing a day again replaces that day's files.  Returns one row per file:
     ``snapshot_date, shop_name, path (relative to root), rows``.  The write runs when the
-    returned frame is evaluated; call ``.persist()`` / an action once.
+    returned frame is evaluated; call ``.persist()`` / an action once.  With ``with_staged_at`` each
+    listing also carries its staging time in microseconds.
     """
     names = registry_names(registry)
     tagged = rows.join(names, "shopid", "inner").withColumn("shop_name", F.col("registry_name"))
     item_cols = [f.name for f in STAGED_ITEM.fields]
-    payload = F.to_json(F.struct(*[F.col(c) for c in item_cols]), {"ignoreNullFields": "false"})
+    item = [F.col(c) for c in item_cols] + ([F.unix_micros("staged_at").alias("staged_at")] if with_staged_at else [])
+    payload = F.to_json(F.struct(*item), {"ignoreNullFields": "false"})
     files = tagged.select(
         staged_relative_path("snapshot_date", "shop_name").alias("_file"),
         "snapshot_date",
@@ -145,18 +148,23 @@ def stage_snapshot_files(rows: DataFrame, registry: DataFrame, root: str, partit
     return ordered.mapInPandas(_stream_files(root, "json_array"), FILE_RESULT)
 
 
-def read_staged(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+def read_staged(spark: SparkSession, root: str, days: list | None = None, with_staged_at: bool = False) -> DataFrame:
     """Read staged files with the declared schema; date and shop come from the file path.
 
     Both layouts (one-line JSON array, one object per line) are read; empty files and ``[]``
-    give no rows; a truncated or malformed file fails the read (``FAILFAST``).
+    give no rows; a truncated or malformed file fails the read (``FAILFAST``).  Days without a folder
+    have no rows.  ``with_staged_at`` adds the staging time, null where a file has none.
     """
     root = root.rstrip("/")
     if days:
-        paths = [f"{root}/{d.year}/{d.month}/{d.day}/*.json" for d in days]
+        folders = [f"{root}/{d.year}/{d.month}/{d.day}" for d in days]
+        paths = [f"{f}/*.json" for f in folders if any(n.endswith(".json") for n in folder_names(spark, f))]
     else:
         paths = [f"{root}/*/*/*/*.json"]
-    df = spark.read.schema(STAGED_ITEM).option("mode", "FAILFAST").json(paths)
+    schema = T.StructType([*STAGED_ITEM.fields, T.StructField("staged_at", T.LongType())]) if with_staged_at else STAGED_ITEM
+    if not paths:
+        return spark.createDataFrame([], T.StructType([f for f in LISTING_SNAPSHOT.fields if with_staged_at or f.name != "staged_at"]))
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
     file_path = F.col("_metadata.file_path")
     shop = staged_shop(file_path)
     return df.select(
@@ -165,6 +173,7 @@ def read_staged(spark: SparkSession, root: str, days: list | None = None) -> Dat
         "shopid",
         shop.alias("shop_name"),
         *[c for c in RAW_COLUMNS if c not in ("snapshot_date", "itemid", "shopid", "shop_name")],
+        *([F.timestamp_micros("staged_at").alias("staged_at")] if with_staged_at else []),
     )
 
 

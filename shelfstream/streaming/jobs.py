@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators import quality, reports, sales
+from shelfstream.operators.cleaning import clean_snapshot
+from shelfstream.operators.normalize import normalize_listings
 from shelfstream.plans import warehouse as wh_mod
+from shelfstream.plans.store import SalesStore
 from shelfstream.plans.warehouse import Warehouse
 from shelfstream.schemas import CRAWL_TOTAL, LISTING_SNAPSHOT
 
@@ -184,6 +187,29 @@ class SnapshotIngest:
             wh_mod.apply_day(self.wh, self.staged([d]), self.registry, d, self.utc_offset_hours, with_mart=False)
 
 
+class MartIngest(SnapshotIngest):
+    """Keeps history and sales mart in a :class:`SalesStore`, one commit for each day that changes.
+
+    A day is loaded once it is accepted, in whatever order days complete, loaded anew when more of it
+    arrives, and withdrawn if it is no longer accepted.  A batch that is repeated after a
+    restart finds its days as they are and changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, threshold: float = 0.99, utc_offset_hours: float = 7):
+        super().__init__(spark, root, registry, threshold, utc_offset_hours)
+        self.store = SalesStore(spark, f"{self.root}/store")
+
+    def _settle(self, changed_days: list) -> None:
+        staged, totals = self.staged(changed_days), self.totals(changed_days)
+        if not changed_days or staged is None or totals is None:
+            return
+        report = quality.reconcile_counts(staged, totals, self.registry, self.threshold, with_distinct=False)
+        accepted = {r[0] for r in quality.completeness_gate(report).where("accepted").select("snapshot_date").collect()}
+        for day in sorted(changed_days):
+            cleaned = clean_snapshot(self.staged([day]), self.registry)
+            self.store.load_day(day, normalize_listings(cleaned, self.utc_offset_hours) if day in accepted else None)
+
+
 def run_ingest(
     spark: SparkSession,
     listing_dir: str,
@@ -192,9 +218,10 @@ def run_ingest(
     root: str,
     max_files: int = 1,
     available_now: bool = True,
+    kind: type[SnapshotIngest] = SnapshotIngest,
 ):
-    """Start the ingest streams (totals first); returns ``(ingest, totals_query, listings_query)``."""
-    ingest = SnapshotIngest(spark, root, registry)
+    """Start the ingest streams (totals first) into a history or, with :class:`MartIngest`, a mart; returns ``(ingest, totals_query, listings_query)``."""
+    ingest = kind(spark, root, registry)
     q_totals = _start(totals_stream(spark, totals_dir, max_files), ingest.on_totals, f"{root}/checkpoints/totals", available_now)
     q_listings = _start(listing_stream(spark, listing_dir, max_files), ingest.on_listings, f"{root}/checkpoints/listings", available_now)
     return ingest, q_totals, q_listings

@@ -25,7 +25,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 #: Elements that never belong to an article.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "head", "svg", "dialog", "menu"} | RAW
+ASIDE = {"nav", "footer", "aside", "button", "select", "head", "svg", "dialog", "menu"} | RAW
 #: Words that mark a part beside the article where a whole class, id or role consists of them and of ``NEUTRAL`` ones.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header masthead menu "
@@ -37,7 +37,7 @@ NEUTRAL = set(
     "secondary section signup site slot sticky stories top unit wrap wrapper".split()
 )
 #: Elements that structure a page; only these make up a template.
-REGIONS = {"html", "body", "div", "main", "article", "section", "header", "center", "table", "tbody", "tr", "td"}
+REGIONS = {"html", "body", "div", "main", "article", "section", "header", "center", "form", "table", "tbody", "tr", "td"}
 #: Elements that begin and end a block of text.
 BLOCKS = REGIONS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption", "hr", "address", "thead", "tfoot", "th", "caption", "details", "summary", "fieldset", "legend"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "col", "area", "base", "embed", "source", "track", "wbr"}
@@ -63,7 +63,7 @@ def _sums(regions: list[tuple[int, int, int]], own: list[int]) -> list[int]:
 
 
 def _without_named(regions: list[tuple[int, int, int]], blocks: list[tuple[int, str]], named: set[int], articles: list[int]) -> list[tuple[int, str]]:
-    """The blocks outside regions that only their name marks as beside the article.
+    """The blocks outside forms and regions that only their name marks as beside the article.
 
     A region that holds most of the article's text stays whatever its name.  The article is the
     largest element of that kind, or the whole page if there is none.
@@ -139,7 +139,8 @@ def regions_and_blocks(page: str) -> tuple[list[tuple[int, int, int]], list[tupl
                 region = len(regions) - 1
                 if tag in articles:
                     articles[tag].append(region)
-                if names and tag not in ("html", "body") and names_aside(names, in_article):
+                # A form is beside the article unless it wraps most of it, as some frameworks do with whole pages.
+                if tag == "form" or names and tag not in ("html", "body") and names_aside(names, in_article):
                     named.add(region)
             stack.append((tag, region, aside))
     if not raw and not aside:

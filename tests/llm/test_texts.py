@@ -71,6 +71,8 @@ def test_main_text_survives_names_of_wrappers(spark):
         f"<div class='sidebar-right'><article>{body}</article></div>",
         f"<div class='widget'>{body}</div>",
         f"<article><div class='header'><h1>Title</h1></div><p>{'text ' * 30}</article>",
+        f"<form action='/'><article>{body}</article><form>Search here</form></form>",
+        f"<form action='/'><div>{body}</div></form><form><div>Sign in</div></form>",
     ]
     beside = "<div class='site-header'>no</div>{}<div class='cookie-banner'>no</div><section id=comments>no</section>"
     rows = [(i, f"http://h{i}.example/", beside.format(p)) for i, p in enumerate(pages)]

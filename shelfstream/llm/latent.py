@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfstream.llm.sums import sum_vectors
-from shelfstream.llm.text import row_blocks
+from shelfstream.llm.text import row_blocks, short_batches
 
 OVERSAMPLE = 8
 CELLS = 1 << 21  # of a dense term matrix that exist at once
@@ -33,6 +33,7 @@ def fit_latent(documents: DataFrame, terms: Callable[[pa.Array], np.ndarray], wi
     each text or passage.  With ``folded``, coordinates are divided by their singular values, so that directions which
     most texts share do not drown the others.
     """
+    short_batches(documents.sparkSession)
     size = rank + OVERSAMPLE
     test = np.random.default_rng(11).standard_normal((width, size)).astype(np.float32)
 

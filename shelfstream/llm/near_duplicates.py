@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.filters import mark_members
 from shelfstream.llm.graph import connected_components, local_roots, whole_groups
-from shelfstream.llm.text import distinct, gives_back, mix, ngram_hashes, row_blocks, word_hashes
+from shelfstream.llm.text import distinct, gives_back, mix, ngram_hashes, row_blocks, short_batches, word_hashes
 from shelfstream.session import new_workspace
 
 NGRAM = 5
@@ -137,6 +137,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram:
     Rows that share an id belong to one class.  A null id is never linked and is kept.
     """
     spark = documents.sparkSession
+    short_batches(spark)
     work = new_workspace(spark, "near-duplicates")
     docs = documents.select("doc_id", "text")
     bands, rows = choose_bands(similarity)

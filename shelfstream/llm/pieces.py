@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfstream.llm.text import BLOCK_BYTES, gives_back, mix, prefix_sums, row_blocks, text_bytes
+from shelfstream.llm.text import BLOCK_BYTES, gives_back, mix, prefix_sums, row_blocks, short_batches, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 500_000  # stretches whose segmentations a task keeps
@@ -334,7 +334,10 @@ def encode_documents(documents: DataFrame, model: str | None = None, keep_text:
     with their scores, best first; fewer if the text has no more.  A null text
     is encoded as an empty one, which has one piece, the leading space.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+    pieces = Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    _ = pieces.beginnings, pieces.single  # derived once here instead of in every worker
+    short_batches(documents.sparkSession)
+    sent = documents.sparkSession.sparkContext.broadcast(pieces)
 
     @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,10 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 4 << 20
 _ODD = 0x9E3779B97F4A7C15
 _IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _IS_TOKEN = np.array([b > 32 for b in range(256)])
@@ -124,6 +126,14 @@ def row_blocks(batch: pa.RecordBatch, column: str, most: int = 4 << 20, rows: in
             yield batch.slice(a, b - a)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of ``BATCH_BYTES`` from now on.
+
+    By default a batch may hold 64 MB, and each task keeps several copies of it on both sides.  The setting has no influence on results.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; faster than numpy's hash-based ``unique`` on large arrays."""
     values = np.sort(values)

@@ -19,8 +19,8 @@ def integrity_checks(
 ) -> DataFrame:
     """One row per check: ``one_current``, ``no_overlap``, ``valid_interval``, ``matches_snapshot``, ``fact_keys_exist``.
 
-    ``listings`` are the cleaned, normalised rows of the accepted days.  Overlaps are found
-    per listing with a running maximum of earlier expiry dates (no pairwise join).
+    ``listings`` are the cleaned, normalised rows of the accepted days.  Overlaps are
+    counted in pairs, each version against the expiry dates of the listing's earlier ones (at most one a day).
     """
     one_current = history.groupBy("itemid").agg(F.count_if(F.col("current_flag") == CURRENT).alias("n")).where(
         F.col("n") > 1
@@ -28,9 +28,8 @@ def integrity_checks(
     w = Window.partitionBy("itemid").orderBy("start_date", "expiration_date").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    overlap = history.select(
-        "start_date", F.max("expiration_date").over(w).alias("_prev_max_end")
-    ).where(F.col("_prev_max_end") > F.col("start_date"))
+    earlier = history.select("start_date", F.collect_list("expiration_date").over(w).alias("_ends"))
+    overlap = earlier.select(F.explode(F.filter("_ends", lambda end: end > F.col("start_date"))))
     invalid = history.where(~(F.col("start_date") < F.col("expiration_date")))
 
     days = listings.select("snapshot_date").distinct()

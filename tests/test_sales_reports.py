@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from builders import SHOP, SHOP_NAME, listing, registry, snapshots, totals_matching
 from frames import spark_rows
 from shelfstream.operators import cleaning, history, mart, reports
+from shelfstream.operators.integrity import integrity_checks
 from shelfstream.operators.joins import rows_absent
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import HISTORY_COLUMNS
@@ -102,3 +103,11 @@ def test_sales_view_joins_each_fact_to_its_names(spark):
     view = mart.sales_view(cat.facts, *[cat.dimension(n) for n in mart.MART_TABLES[:5]])
     (row,) = view.select("sale_date", "itemid", "shop_name", "name", "discount_rate", "rating_star", "date", "quantity", "revenue").collect()
     assert (*row[:4], float(row[4]), *row[5:]) == (D[0], 1, SHOP_NAME, "item 1", 0.8, 4.5, "2024-05-01", 3, 30.0)
+
+
+def test_overlaps_are_counted_in_pairs(spark):
+    cat = catalog(spark, [listing(d, 1, i, 10) for i, d in enumerate(D)])
+    long = cat.history.withColumn("expiration_date", F.lit(dt.date(2024, 6, 1)))  # four versions that all overlap
+    dims = {n: cat.dimension(n) for n in mart.MART_TABLES if n != "daily_sale_fact"}
+    found = {r.check: r.violations for r in integrity_checks(long, cat.accepted_listings, cat.facts, dims).collect()}
+    assert found["no_overlap"] == 6 and found["fact_keys_exist"] == 0

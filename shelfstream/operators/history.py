@@ -43,7 +43,20 @@ def _attrs(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 
 
-def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] = TRACKED, first: tuple[str, ...] = ()) -> DataFrame:
+def numbered_days(days: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    """Loaded days with their number in date order and the first of them (``baseline``), for each value of the columns ``within`` separately."""
+    w = Window.partitionBy(*within)
+    return days.select(
+        *within,
+        "snapshot_date",
+        F.row_number().over(w.orderBy("snapshot_date")).cast("int").alias("day_idx"),
+        F.min("snapshot_date").over(w).alias("baseline"),
+    )
+
+
+def backfill_history(
+    listings: DataFrame, days: DataFrame, tracked: list[str] = TRACKED, first: tuple[str, ...] = (), within: tuple[str, ...] = ()
+) -> DataFrame:
     """Full history from normalised listings (one row per listing and day) of accepted days.
 
     A version starts where the listing appears and either was absent on the previous accepted
@@ -52,15 +65,21 @@ def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] =
     Rows of days not in ``days`` are ignored, so a rejected day is never a deletion.  Columns named in
     ``first`` are taken from a version's first day, whether they change later or not.
 
+    ``within`` names columns of both tables, such as the shop, for each of whose values the history
+    is built by itself: ``days`` then has the days of each value, numbered by :func:`numbered_days`,
+    and rows of one listing id under two values are two listings.
+
     The listing rows are shuffled once by ``itemid`` and sorted once by day: version starts
     (``lag``), version ends (``lead``) and the end of each version (``lead`` over the start and
     end rows only) are all windows over that one ordering, and later per-listing windows reuse
     the partitioning.
     """
-    day_lookup = F.broadcast(days.select("snapshot_date", "day_idx"))
-    rows = listings.join(day_lookup, "snapshot_date", "inner")
+    # Days of the calendar are few; days of every shop are not, so their joins are left to the optimiser.
+    small = (lambda df: df) if within else F.broadcast
+    day_lookup = days.select(*within, "snapshot_date", "day_idx", *[c for c in first if c in days.columns])
+    rows = listings.join(small(day_lookup), [*within, "snapshot_date"], "inner")
     # Ordered by date (day_idx follows it), which cleaned listings are already sorted by.
-    w = Window.partitionBy("itemid").orderBy("snapshot_date")
+    w = Window.partitionBy(*within, "itemid").orderBy("snapshot_date")
     attrs = _attrs(tracked)
     prev_idx = F.lag("day_idx").over(w)
     starts = prev_idx.isNull() | (prev_idx != F.col("day_idx") - 1) | ~F.lag(attrs).over(w).eqNullSafe(attrs)
@@ -71,12 +90,12 @@ def backfill_history(listings: DataFrame, days: DataFrame, tracked: list[str] =
     # Among edge rows, the row after a version's first row is its last row (unless it is both).
     last_idx = F.when(F.col("_end"), F.col("day_idx")).otherwise(F.lead("day_idx").over(w))
     versions = edges.withColumn("_last_idx", last_idx).where(F.col("_start"))
-    ends = days.select(F.col("day_idx").alias("_end_idx"), F.col("snapshot_date").alias("_end_date"))
-    out = versions.withColumn("_end_idx", F.col("_last_idx") + 1).join(F.broadcast(ends), "_end_idx", "left")
+    ends = days.select(*within, F.col("day_idx").alias("_end_idx"), F.col("snapshot_date").alias("_end_date"))
+    out = versions.withColumn("_end_idx", F.col("_last_idx") + 1).join(small(ends), [*within, "_end_idx"], "left")
     # No accepted day follows the last appearance: the version is still open.
     is_open = F.col("_end_date").isNull()
     return out.select(
-        *[F.col(c) for c in (*tracked, *first)],
+        *[F.col(c) for c in dict.fromkeys((*tracked, *within, *first))],
         F.when(is_open, F.lit(CURRENT)).otherwise(F.lit(EXPIRED)).alias("current_flag"),
         F.col("snapshot_date").alias("start_date"),
         F.when(is_open, F.lit(OPEN_END).cast("date")).otherwise(F.col("_end_date")).alias("expiration_date"),

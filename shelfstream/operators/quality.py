@@ -80,8 +80,8 @@ def pair_with_counts(counts: DataFrame, totals: DataFrame, registry: DataFrame)
     )
 
 
-def classify_completeness(pairs: DataFrame, threshold: float = 0.99) -> DataFrame:
-    """Status per shop and day; the first matching rule wins.
+def classify_completeness(pairs: DataFrame, threshold: float = 0.99, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status per shop and day; the first matching rule wins.  Columns named in ``keep`` lead the output.
 
     * more rows than a (non-closed) total: ``Error``;
     * positive total, some rows, and rows >= round-half-even(threshold * total): ``Success``;
@@ -101,6 +101,7 @@ def classify_completeness(pairs: DataFrame, threshold: float = 0.99) -> DataFram
     checked = pairs.withColumn("status", status)
     is_check_row = F.col("status") == CHECK
     return checked.select(
+        *keep,
         "snapshot_date",
         "shop_id",
         "status",
@@ -120,17 +121,19 @@ def reconcile_counts(
     return classify_completeness(pairs, threshold).select(*REPORT_COLUMNS)
 
 
-def completeness_gate(report: DataFrame) -> DataFrame:
+def completeness_gate(report: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per snapshot day: accepted when every registered shop is ``Success`` and the day has rows of a registered shop.
 
     Both conditions come from the report itself (its rows are the registered shops), so the
     gate needs no second pass over the snapshots.  A ``Check`` shop reports -1 rows and fails.
+    Several reports told apart by the columns ``within`` are judged one by one.
     """
-    per_day = report.groupBy("snapshot_date").agg(
+    per_day = report.groupBy(*within, "snapshot_date").agg(
         F.count_if(F.col("status") != SUCCESS).alias("failed_shops"),
         F.max("crawled_items").alias("_most_rows"),
     )
     return per_day.select(
+        *within,
         "snapshot_date",
         ((F.col("failed_shops") == 0) & (F.coalesce(F.col("_most_rows"), F.lit(0)) > 0)).alias("accepted"),
         F.col("failed_shops").cast("bigint").alias("failed_shops"),

@@ -17,6 +17,7 @@ from shelfstream.functions import week_start
 from shelfstream.functions.columns import PRICE_SCALE
 from shelfstream.operators.cleaning import registry_names
 from shelfstream.operators.history import backfill_history
+from shelfstream.operators.sales import LAUNCHED
 from shelfstream.schemas import CURRENT, EXPIRED
 
 
@@ -660,3 +661,45 @@ def rival_offers(listings: DataFrame) -> DataFrame:
         F.col("best.itemid").alias("cheapest_itemid"), F.col("best.shopid").alias("cheapest_shopid"),
         F.when(F.col("best.current_price") != 0, F.col("max_price") / F.col("best.current_price") - 1).alias("price_gap"),
     )
+
+
+def calendar_day_sales(fact_rows: DataFrame, days: DataFrame, lag_days: int = 1) -> DataFrame:
+    """Quantity and revenue per shop and calendar day, each sale spread evenly over the days since its counter was last read.
+
+    That is the last accepted day on which the listing was seen before, or for a launched one the day it
+    was created.  Sales of equal span are summed per shop before they are spread, so the rows that are
+    multiplied do not grow with the listings.  Days without sales have zeros.
+    """
+    following = days.select((F.col("day_idx") - 1).alias("day_idx"), F.col("snapshot_date").alias("prev_expiration_date"))
+    last_read = F.broadcast(days.join(following, "day_idx").select("prev_expiration_date", F.col("snapshot_date").alias("_read")))
+    since = F.when(F.col("rule") == LAUNCHED, F.col("create_time")).otherwise(F.col("_read"))
+    first = F.least(F.coalesce(since, "sale_date"), F.col("sale_date"))
+    spans = fact_rows.join(last_read, "prev_expiration_date", "left").groupBy("shopid", first.alias("_first"), "sale_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    n_days = F.datediff("sale_date", "_first") + 1
+    shares = spans.select("shopid", F.explode(F.sequence("_first", "sale_date")).alias("calendar_date"), (F.col("quantity") / n_days).alias("quantity"), (F.col("revenue") / n_days).alias("revenue"))
+    period = days.agg(F.min("snapshot_date").alias("_from"), F.date_sub(F.max("snapshot_date"), 1).alias("_to")).where("_from <= _to")
+    calendar = period.select(F.sequence("_from", "_to").alias("_dates"))
+    zero = F.lit(0.0)
+    # The calendar is a single row, so this join only adds a column.
+    quiet = spans.select("shopid").distinct().join(F.broadcast(calendar)).select("shopid", F.explode("_dates").alias("calendar_date"), zero.alias("quantity"), zero.alias("revenue"))
+    reporting = F.broadcast(days.select(F.date_sub("snapshot_date", lag_days).alias("calendar_date"), F.lit(True).alias("_loaded")))
+    per_day = shares.union(quiet).groupBy("calendar_date", "shopid").agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+    return per_day.join(reporting, "calendar_date", "left").select(
+        "calendar_date", "shopid", "quantity", "revenue", F.coalesce("_loaded", F.lit(False)).alias("loaded")
+    )
+
+
+def category_sales(facts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Listings sold, units, revenue and share of the category's revenue per category and shop.
+
+    Listings without a category form one group of their own.  The window for the shares runs over one
+    row per shop.
+    """
+    per_listing = facts.groupBy("itemid", "shopid").agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+    per_shop = per_listing.join(categories, "itemid", "left").groupBy("catid", "shopid").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy("catid"))
+    return per_shop.withColumn("revenue_share", F.when(total != 0, F.col("revenue") / total))

@@ -36,8 +36,8 @@ LAUNCHED = "launched"
 NO_FACT_RULES = (BASELINE, PREEXISTING)
 
 
-def _by_item():
-    return Window.partitionBy("itemid").orderBy("start_date")
+def _by_item(within: tuple[str, ...] = ()):
+    return Window.partitionBy(*within, "itemid").orderBy("start_date")
 
 
 def dimension_keys(versions: DataFrame) -> DataFrame:
@@ -57,22 +57,24 @@ def time_key(date_col) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[cal[c].alias(c) for c in TIME_TUPLE])), 256)
 
 
-def link_previous(history: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def link_previous(history: DataFrame, extra: tuple[str, ...] = (), within: tuple[str, ...] = ()) -> DataFrame:
     """Each version with its preceding version's columns (``prev_*``), null for a listing's first version."""
     cols = ["start_date", "expiration_date", "historical_sold", "current_price", *extra]
-    return history.select("*", *[F.lag(c).over(_by_item()).alias(f"prev_{c}") for c in cols])
+    return history.select("*", *[F.lag(c).over(_by_item(within)).alias(f"prev_{c}") for c in cols])
 
 
-def classify_sales(history: DataFrame, baseline_date, with_keys: bool = False) -> DataFrame:
+def classify_sales(history: DataFrame, baseline_date, with_keys: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
     """Every version with its sales ``rule``, ``quantity`` and ``price_unit`` (null for no-fact rules).
 
+    For a history built ``within`` the values of some columns, ``baseline_date`` is a column with the first day of each.
+
     With ``with_keys`` the result also carries ``key_*`` columns: the dimension keys of the
     version that prices the sale (the old version for 'changed').
     """
     b = F.lit(baseline_date).cast("date")
     keyed = dimension_keys(history) if with_keys else history
     key_cols = ("product_detail_id", "rating_id", "discount_id", "shop_info_id") if with_keys else ()
-    linked = link_previous(keyed, key_cols + (("discount",) if with_keys else ()))
+    linked = link_previous(keyed, key_cols + (("discount",) if with_keys else ()), within)
     has_prev = F.col("prev_start_date").isNotNull()
     is_changed = has_prev & (F.col("prev_expiration_date") == F.col("start_date"))
     is_relisted = has_prev & (F.col("prev_expiration_date") < F.col("start_date"))
@@ -99,10 +101,10 @@ def classify_sales(history: DataFrame, baseline_date, with_keys: bool = False) -
     return out
 
 
-def sale_rows(history: DataFrame, baseline_date, lag_days: int = 1) -> DataFrame:
-    """The fact rows with extra context: the opening version's ``create_time`` and the
-    pricing version's ``discount`` (the old version's for 'changed')."""
-    keyed = classify_sales(history, baseline_date, with_keys=True)
+def sale_rows(history: DataFrame, baseline_date, lag_days: int = 1, within: tuple[str, ...] = ()) -> DataFrame:
+    """The fact rows with extra context: the opening version's ``create_time``, the end of the version
+    before it, the pricing version's ``discount`` (the old version's for 'changed') and the columns ``within``."""
+    keyed = classify_sales(history, baseline_date, with_keys=True, within=within)
     rev = revenue("quantity", "price_unit")
     facts = keyed.where(F.col("rule").isin(CHANGED, RELISTED, LAUNCHED)).withColumn("revenue", rev)
     facts = facts.where(F.col("revenue").isNotNull() & (F.col("revenue") != 0))
@@ -121,6 +123,8 @@ def sale_rows(history: DataFrame, baseline_date, lag_days: int = 1) -> DataFrame
         F.col("key_shop_info_id").alias("shop_info_id"),
         time_key(sd).alias("time_id"),
         "create_time",
+        "prev_expiration_date",
+        *[c for c in within if c not in FACT_COLUMNS],
         F.when(F.col("rule") == CHANGED, F.col("prev_discount")).otherwise(F.col("discount")).alias("discount"),
     )
 

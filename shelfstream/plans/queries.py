@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators import cleaning, history as hist, mart, pages, quality, reports, sales
+from shelfstream.operators import cleaning, fields, history as hist, known, mart, pages, quality, repair, reports, sales
 from shelfstream.operators.integrity import integrity_checks
 from shelfstream.operators.joins import rows_absent as absent_rows
 from shelfstream.operators.normalize import normalize_listings as project_listings
 from shelfstream.plans.jobs import pending_days
 from shelfstream.plans import warehouse
+from shelfstream.plans.store import SalesStore
 from shelfstream.schemas import PRODUCT_TUPLE
 from shelfstream.session import new_workspace
 from shelfstream.sources import tables
@@ -416,6 +417,32 @@ def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_period_sales(cat.normalized, cat.days, cat.facts, cat.last_accepted)
 
 
+def calendar_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per shop and calendar day, with units that piled up over several days spread over them."""
+    cat = Catalog(spark, data_dir)
+    return reports.calendar_day_sales(cat.fact_rows, cat.days, cat.lag_days)
+
+
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue shares of the shops within each category that captured responses name."""
+    return reports.category_sales(Catalog(spark, data_dir).facts, pages.listing_categories(tables.page_captures(spark, data_dir)))
+
+
+def report_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales report as it stood on every past day, and which figures were revised since."""
+    cat = Catalog(spark, data_dir)
+    return known.report_as_known(cat.snapshots, cat.totals, cat.registry, cat.threshold, cat.utc_offset_hours, cat.lag_days)
+
+
+def repair_missed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing history with missed listings carried through, after it was stored and its sales were rebuilt from it."""
+    cat, root = Catalog(spark, data_dir), new_workspace(spark, "repaired")
+    repair.repaired_history(cat.normalized, cat.days, cat.report).write.parquet(f"{root}/versions")
+    repaired = spark.read.parquet(f"{root}/versions")
+    SalesStore(spark, f"{root}/store", cat.lag_days).take_over(repaired.drop("missed_days"), cat.accepted_dates)
+    return repaired
+
+
 def rival_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that several shops offer under the same title on the latest accepted day."""
     cat = Catalog(spark, data_dir)
@@ -509,6 +536,11 @@ def reconcile_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- audits -----------------------------------------------------------------------------
 
+def captured_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of captured listing entries by JSON type, next to those that the load reads."""
+    return fields.captured_fields(pages.last_bodies(tables.page_captures(spark, data_dir)))
+
+
 def capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures per day by kind: kept listing pages, foreign endpoints and unreadable bodies."""
     return pages.capture_counts(tables.page_captures(spark, data_dir))

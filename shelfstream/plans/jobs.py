@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions import sale_date
-from shelfstream.operators import pages
+from shelfstream.operators import pages, quality
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
 from shelfstream.plans import warehouse as wh_mod
 from shelfstream.plans.catalog import Catalog
+from shelfstream.plans.shop_store import ShopStore
 from shelfstream.plans.store import SalesStore
 from shelfstream.plans.warehouse import Warehouse
 from shelfstream.session import new_workspace
@@ -171,6 +172,18 @@ def load_captured_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("daily_sale_fact").where(sold).select("sale_date", "itemid", "shopid", "rule", "quantity", "price_unit", "revenue")
 
 
+def load_complete_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every shop from the days on which it was complete: earlier days loaded together, the latest by a daily run on what they left."""
+    cat, store = Catalog(spark, data_dir), ShopStore(spark, new_workspace(spark, "shops"))
+    days = quality.report_days(cat.totals)
+    last = F.lit(days[-1] if len(days) > 1 else None).cast("date")
+    earlier = F.coalesce(F.col("snapshot_date") < last, F.lit(True))
+    store.start(cat.snapshots.where(earlier), cat.totals.where(earlier), cat.registry)
+    if len(days) > 1:
+        store.load_day(days[-1], cat.snapshots, cat.totals, cat.registry)
+    return store.facts()
+
+
 def write_report_csv(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """A day's completeness report (default: the latest snapshot day) written as CSV and read back."""
     cat = Catalog(spark, data_dir)

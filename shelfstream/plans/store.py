@@ -28,6 +28,8 @@ from shelfstream.sources.files import write_report_csv
 
 #: Loaded days after which the last entries of all listings are written together, so that a daily run reads no old ones.
 DAYS_BETWEEN_SUMMARIES = 16
+#: What tells listings apart; where shops are loaded by themselves, the shop does too.
+ITEM = ("itemid",)
 #: Every sale with the names that its keys stand for; the views' prefix goes into the braces.
 SALES = """
 SELECT f.sale_date, f.itemid, f.shopid, s.shop_name, p.name, d.discount_rate, f.rule, f.quantity, f.price_unit, f.revenue
@@ -39,19 +41,19 @@ JOIN global_temp.{0}shop_dim s USING (shop_info_id)
 INSERTED = "snapshot_date date, table_name string, inserted_rows bigint"
 
 
-def changes(before: DataFrame, after: DataFrame, day: dt.date) -> DataFrame:
+def changes(before: DataFrame, after: DataFrame, day: dt.date, key: tuple[str, ...] = ITEM) -> DataFrame:
     """Log entries of ``day``: listings of ``after`` that ``before`` lacks or has with other attributes, and marks for those that are gone."""
-    old = before.select("itemid", F.struct(*TRACKED).alias("_old"))
-    new = after.select("itemid", F.struct(*TRACKED).alias("_new"))
-    changed = old.join(new, "itemid", "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    old = before.select(*key, F.struct(*TRACKED).alias("_old"))
+    new = after.select(*key, F.struct(*TRACKED).alias("_new"))
+    changed = old.join(new, [*key], "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
     return changed.select(
-        "itemid", *[F.col(f"_new.{c}").alias(c) for c in TRACKED if c != "itemid"], F.lit(day).alias("start_date"), F.col("_new").isNull().alias("gone")
+        *key, *[F.col(f"_new.{c}").alias(c) for c in TRACKED if c not in key], F.lit(day).alias("start_date"), F.col("_new").isNull().alias("gone")
     )
 
 
-def versions(entries: DataFrame) -> DataFrame:
+def versions(entries: DataFrame, key: tuple[str, ...] = ITEM) -> DataFrame:
     """The listing history that log entries describe."""
-    following = F.lead("start_date").over(Window.partitionBy("itemid").orderBy("start_date"))
+    following = F.lead("start_date").over(Window.partitionBy(*key).orderBy("start_date"))
     return entries.withColumn("_end", following).where("not gone").select(
         *TRACKED,
         F.when(F.col("_end").isNull(), F.lit(CURRENT)).otherwise(F.lit(EXPIRED)).alias("current_flag"),
@@ -60,20 +62,20 @@ def versions(entries: DataFrame) -> DataFrame:
     )
 
 
-def log_entries(history: DataFrame) -> DataFrame:
+def log_entries(history: DataFrame, key: tuple[str, ...] = ITEM) -> DataFrame:
     """The log entries that describe a history: its versions, and marks where one ends and none follows."""
-    following = F.lead("start_date").over(Window.partitionBy("itemid").orderBy("start_date"))
+    following = F.lead("start_date").over(Window.partitionBy(*key).orderBy("start_date"))
     ends = (F.col("current_flag") == EXPIRED) & ~F.col("expiration_date").eqNullSafe(following)
     opened = F.struct(*TRACKED, "start_date", F.lit(False).alias("gone"))
-    gone = F.struct("itemid", *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in TRACKED if c != "itemid"], F.col("expiration_date").alias("start_date"), F.lit(True).alias("gone"))
+    gone = F.struct(*key, *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in TRACKED if c not in key], F.col("expiration_date").alias("start_date"), F.lit(True).alias("gone"))
     marked = history.withColumn("_ends", ends)
     return marked.select(F.explode(F.when(F.col("_ends"), F.array(opened, gone)).otherwise(F.array(opened))).alias("e")).select("e.*")
 
 
-def last_entries(entries: DataFrame) -> DataFrame:
+def last_entries(entries: DataFrame, key: tuple[str, ...] = ITEM) -> DataFrame:
     """For every listing its last version and, if it is gone since, the mark."""
     opened = F.when(~F.col("gone"), F.col("start_date"))
-    last = entries.groupBy("itemid").agg(
+    last = entries.groupBy(*key).agg(
         F.max_by(F.struct(*entries.columns), opened).alias("_version"), F.max_by(F.struct(*entries.columns), "start_date").alias("_last")
     )
     both = F.when(F.col("_last.gone"), F.array("_version", "_last")).otherwise(F.array("_version"))

@@ -205,9 +205,8 @@ def flag_bad_rows(snapshots: DataFrame, registry: DataFrame, utc_offset_hours: f
     return rows.withColumn("reasons", reasons).drop("_registered")
 
 
-def quarantine_bad_rows(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per day, listing and broken rule: the number of raw rows (duplicates counted) set aside."""
-    flagged = flag_bad_rows(snapshots.select("snapshot_date", "itemid", "shopid", "item_rating", "raw_discount", "image", "ctime"), registry)
+def bad_row_counts(flagged: DataFrame) -> DataFrame:
+    """Per day, listing and broken rule: the number of flagged rows (duplicates counted)."""
     return (
         flagged.select("snapshot_date", "itemid", F.explode("reasons").alias("reason"))
         .groupBy("snapshot_date", "itemid", "reason")

@@ -21,6 +21,7 @@ from shelfstream.plans.store import SalesStore
 from shelfstream.schemas import PRODUCT_TUPLE
 from shelfstream.session import new_workspace
 from shelfstream.sources import tables
+from shelfstream.sources.quarantine import quarantine
 from shelfstream.plans.catalog import Catalog
 from shelfstream.schemas import TRACKED
 
@@ -103,9 +104,10 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking the input contract, per day, listing and reason."""
+    """Rows breaking the input contract, per day, listing and reason, after they were set aside with their reasons."""
     cat = Catalog(spark, data_dir)
-    return quality.quarantine_bad_rows(cat.snapshots, cat.registry)
+    set_aside, _ = quarantine(cat.snapshots, cat.registry, new_workspace(spark, "quarantine"), cat.utc_offset_hours)
+    return quality.bad_row_counts(set_aside)
 
 
 def late_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from builders import listing, registry, snapshots, totals_matching
 from shelfstream.operators.quality import classify_completeness, completeness_gate
+from shelfstream.plans.catalog import Catalog
+from shelfstream.session import new_workspace
+from shelfstream.sources.quarantine import quarantine
 
 CASES = [
     # total, collected, status, reported total, reported count, percentage
@@ -37,3 +41,16 @@ def test_gate_needs_every_shop_and_some_rows(spark):
     )
     gate = {r.snapshot_date: (r.accepted, r.failed_shops) for r in completeness_gate(report).collect()}
     assert gate == {d1: (True, 0), d2: (False, 1), d3: (False, 0)}
+
+
+def test_bad_rows_are_set_aside_and_the_rest_is_loaded(spark):
+    day = dt.date(2024, 5, 1)
+    rows = [listing(day, 1, 5, 10), listing(day, 2, 5, 10, image=None, raw_discount=None), listing(day, 3, 5, 10, shopid=9)]
+    staged = snapshots(spark, rows)
+    set_aside, passing = quarantine(staged, registry(spark), new_workspace(spark, "test-quarantine"))
+    assert {(r.itemid, *r.reasons) for r in set_aside.collect()} == {(2, "discount_missing", "image_missing"), (3, "unregistered_shop")}
+    assert passing.schema.names == staged.schema.names
+    cat = Catalog(spark, None, snapshots=passing, totals=totals_matching(spark, rows[:1]), registry=registry(spark))
+    assert [r.itemid for r in cat.history.collect()] == [1]
+    set_aside, passing = quarantine(staged.limit(0), registry(spark), new_workspace(spark, "test-quarantine"))
+    assert set_aside.isEmpty() and passing.isEmpty()

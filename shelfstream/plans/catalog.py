@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions import SHOP_UTC_OFFSET_HOURS
 from shelfstream.operators import cleaning, history, mart, normalize, quality, reports, sales
+from shelfstream.session import new_workspace
 from shelfstream.sources import tables
 
 
@@ -127,6 +128,13 @@ class Catalog:
     def history(self) -> DataFrame:
         return self.history_until(None)
 
+    def with_stored_history(self) -> Catalog:
+        """This catalogue after writing its history once, for queries that would otherwise build it several times."""
+        path = f"{new_workspace(self.spark, 'history')}/versions"
+        self.history.write.parquet(path)
+        self.history = self.spark.read.parquet(path)
+        return self
+
     # ---- sales and mart -----------------------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:

@@ -247,7 +247,7 @@ def attach_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact joined to its dimension rows, registered as the temporary view ``sales_view``."""
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir).with_stored_history()
     view = mart.sales_view(
         cat.facts,
         cat.dimension("product_dim"),
@@ -272,7 +272,7 @@ def rows_absent(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted day: versions opened and the rows each mart table gains."""
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir).with_stored_history()
     h = cat.history
     out = cat.days.select("snapshot_date")
     opened = h.groupBy(F.col("start_date").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("versions_opened"))
@@ -484,7 +484,7 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning dashboard extract: each shop's day with rank, share, running and 7-day figures and the day's collection status."""
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir).with_stored_history()
     reporting = cat.days.select(F.date_sub("snapshot_date", cat.lag_days).alias("sale_date"))
     return reports.dashboard_extract(cat.shop_report, cat.facts, reporting, cat.report, cat.lag_days)
 

@@ -46,8 +46,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return encode_documents(docs, n=1).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    """Token ids of every document that is left, with their score and the next best segmentation."""
+    return encode_documents(docs, n=2).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others")
 
 
 STAGES = [

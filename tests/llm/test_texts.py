@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from shelfstream.llm.contamination import common_subsequence, find_leaks
 from shelfstream.llm.extraction import main_text
 from shelfstream.llm.language import detect_languages, fit_languages, forward_backward
@@ -173,3 +174,9 @@ def test_leaks_of_any_length_are_found(spark):
     found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).where("item_id = doc_id")
     missing = {k for k, _ in items} - {r.doc_id for r in found.collect()}
     assert not missing, [sizes[k // 8] for k in sorted(missing)]
+
+
+def test_pipeline_keeps_the_second_segmentation(spark):
+    docs = spark.createDataFrame([(1, "Hello world"), (2, "some of it")], DOCS)
+    rows = corpus_pipeline.encode(spark, docs, "").collect()
+    assert all(r.n_pieces == len(r.pieces) and len(r.others) == 1 and r.others[0].score <= r.score for r in rows)

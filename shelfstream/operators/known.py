@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions import SHOP_UTC_OFFSET_HOURS, local_date
 from shelfstream.operators import quality, sales
-from shelfstream.operators.cleaning import dedupe_listings, tag_shop
+from shelfstream.operators.cleaning import distinct_rows, pick_listings, tag_shop
 from shelfstream.operators.history import backfill_history, numbered_days
 from shelfstream.operators.normalize import normalize_listings
 from shelfstream.schemas import TRACKED
@@ -87,17 +87,19 @@ def report_as_known(
     days = F.broadcast(spark.createDataFrame(days, "state date, snapshot_date date, day_idx int, baseline date"))
 
     differing = F.filter(_structs(states), lambda s: (s.state >= F.greatest("snapshot_date", "staged_on")) & (s.since <= F.col("snapshot_date")))
-    held = rows.withColumn("state", F.explode(F.transform(differing, lambda s: s.state))).drop("staged_on")
-    cleaned = dedupe_listings(tag_shop(held, registry), ("state", "snapshot_date", "itemid"))
+    # Rows are shuffled by listing once, before they are repeated for each state; all later steps are within a listing.
+    distinct = distinct_rows(tag_shop(rows, registry))
+    held = distinct.withColumn("state", F.explode(F.transform(differing, lambda s: s.state))).drop("staged_on")
+    cleaned = pick_listings(held, ("state", "snapshot_date", "itemid"))
     listings = normalize_listings(cleaned, utc_offset_hours, keep=("state", "snapshot_date"))
-    current = listings.where(F.col("state") == today).join(days.select("state", "snapshot_date"), ["state", "snapshot_date"], "left_semi")
-    following = F.lead("snapshot_date").over(Window.partitionBy("itemid").orderBy("snapshot_date"))
+    accepted = listings.join(days.select("state", "snapshot_date"), ["state", "snapshot_date"], "left_semi")
+    following = F.lead("snapshot_date").over(Window.partitionBy("itemid", "state").orderBy("snapshot_date"))
     last_before = F.filter(
         _structs(states), lambda s: (s.state != today) & (s.since > F.col("snapshot_date")) & (F.col("_next").isNull() | (s.since <= F.col("_next")))
     )
-    before = current.withColumn("_next", following).withColumn("state", F.explode(F.transform(last_before, lambda s: s.state)))
-    columns_read = ["state", "snapshot_date", *TRACKED]
-    history = backfill_history(listings.select(columns_read).union(before.select(columns_read)), days, first=("baseline",), within=("state",))
+    also = F.when(F.col("state") == today, F.transform(last_before, lambda s: s.state)).otherwise(F.array().cast("array<date>"))
+    shared = accepted.withColumn("_next", following).withColumn("state", F.explode(F.concat(F.array("state"), also)))
+    history = backfill_history(shared.select("state", "snapshot_date", *TRACKED), days, first=("baseline",), within=("state",))
 
     opened = F.date_add("sale_date", lag_days)
     facts = sales.sale_rows(history, F.col("baseline"), lag_days, within=("state",))

@@ -101,3 +101,24 @@ def test_read_snapshot_multiline_array(spark):
         json.dump([{"itemid": 1, "shopid": 7001, "name": "Bàn phím"}, {"itemid": 2, "shopid": 7001}], f, indent=2, ensure_ascii=False)
     rows = files.read_snapshot(spark, os.path.join(root, "snapshot.json")).collect()
     assert sorted((r.itemid, r.name) for r in rows) == [(1, "Bàn phím"), (2, None)]
+
+
+def test_both_layouts_are_written(spark):
+    snap = snapshots(spark, rows())
+    root = new_workspace(spark, "test-lines")
+    assert files.stage_snapshot_files(snap, registry(spark), root, layout="lines").count() == 2
+    with open(os.path.join(root, "2024/12/5/testshop.7001.json"), encoding="utf-8") as f:
+        assert sorted(json.loads(line)["itemid"] for line in f) == [1, 1, 2]
+    want = snap.where("shopid = 7001").drop("staged_at")
+    assert spark_rows(files.read_staged(spark, root), want.columns) == spark_rows(want)
+
+
+def test_replica_keeps_bytes_that_are_no_text(spark):
+    src, dst = new_workspace(spark, "test-bytes"), new_workspace(spark, "test-bytes-replica")
+    os.makedirs(os.path.join(src, "2024/12/5"))
+    content = b'[{"name": "\xff\xfe"}]\r\n' * 100_000  # deliberately corrupted text, made up for the test
+    with open(os.path.join(src, "2024/12/5/a.json"), "wb") as f:
+        f.write(content)
+    assert [r.shop_name for r in files.replicate_day(spark, src, dst, D).collect()] == ["a"]
+    with open(os.path.join(dst, "2024/12/5/a.json"), "rb") as f:
+        assert f.read() == content

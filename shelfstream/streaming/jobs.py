@@ -11,25 +11,28 @@ arrives days late must still count.
   folds them into rows, distinct listings and last staging time per shop and day.
 * :func:`run_gate_status` adds the totals stream; :func:`gate_status` is the completeness
   report over everything that has arrived.
-* :func:`run_ingest` loads days into the warehouse once they are complete and accepted, in
-  date order; rows arriving for a day already loaded reload that day and every later one.
+* :func:`run_ingest` loads days into a sales store once they are complete and accepted, in
+  date order; rows arriving for a day already loaded reload it and what follows from it.
   :func:`ingested_report` is the daily shop report of the loaded history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfstream.operators import quality, reports, sales
 from shelfstream.operators.cleaning import clean_snapshot
 from shelfstream.operators.normalize import normalize_listings
-from shelfstream.plans import warehouse as wh_mod
 from shelfstream.plans.store import SalesStore
-from shelfstream.plans.warehouse import Warehouse
 from shelfstream.schemas import CRAWL_TOTAL, LISTING_SNAPSHOT
+from shelfstream.sources.commits import CommitLog, folder_names, matching
 
 
 #: Files are taken however old they are: the file source otherwise skips files a week older than the newest.
@@ -48,6 +51,11 @@ def _batch_path(root: str, name: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch_id={epoch}"
 
 
+def _day(folder: str) -> dt.date:
+    """The day that a partition folder holds."""
+    return dt.date.fromisoformat(folder.removeprefix("snapshot_date="))
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -114,7 +122,16 @@ def gate_status(spark: SparkSession, state_root: str, registry: DataFrame, thres
 # ---- ingest ---------------------------------------------------------------------------------
 
 class SnapshotIngest:
-    """Loads complete, accepted days from the staged streams into a warehouse (history only)."""
+    """Keeps the listing history of complete, accepted days in a :class:`SalesStore` while rows and totals arrive.
+
+    A batch is done once its rows are stored.  The days that it touched are settled beside the
+    streams: loaded if they are accepted, loaded anew when more of them has arrived, withdrawn if
+    they are no longer accepted.  All days that wait are settled together, in one pass and one
+    commit, so a backlog of many batches costs few loads.  What has been settled is recorded, and a
+    restart settles the rest; days that are settled again stay as they are.
+    """
+
+    with_mart = False
 
     def __init__(self, spark: SparkSession, root: str, registry: DataFrame, threshold: float = 0.99, utc_offset_hours: float = 7):
         self.spark = spark
@@ -122,24 +139,26 @@ class SnapshotIngest:
         self.registry = registry
         self.threshold = threshold
         self.utc_offset_hours = utc_offset_hours
-        self.wh = Warehouse(spark, self.root + "/warehouse")
-        self._lock = threading.Lock()
-
-    def staged(self, days: list | None = None) -> DataFrame | None:
-        """Arrived listing rows (of ``days`` only, pruned by partition, when given)."""
-        return self._bronze("listings", LISTING_SNAPSHOT, days)
-
-    def totals(self, days: list | None = None) -> DataFrame | None:
-        return self._bronze("totals", CRAWL_TOTAL, days)
-
-    def _bronze(self, name: str, schema, days):
-        p = f"{self.root}/bronze/{name}"
-        if not self.wh.exists(p):
-            return None
-        df = self.spark.read.parquet(p).select(*[f.name for f in schema.fields])
-        if days is not None:
-            df = df.where(F.col("snapshot_date").isin(list(days)))
-        return df
+        self.store = SalesStore(spark, f"{self.root}/store", with_mart=self.with_mart)
+        self._settled = CommitLog(spark, f"{self.root}/settled")
+        self._arrived = {"listings": {}, "totals": {}}  # the days of each stored batch
+        self._waiting = set()
+        self._lock = threading.Lock()  # held to look at or change the two above
+        self._reading = threading.Lock()  # held while stored batches are read, or one is replaced
+        self._worker = ThreadPoolExecutor(max_workers=1)
+        self._last = None
+        self._resume()
+
+    def _resume(self) -> None:
+        """Find the batches that an earlier run stored; the days of those that it did not settle wait."""
+        done = self._settled.read()
+        for name, batches in self._arrived.items():
+            whole = {f.split("/")[-2] for f in matching(self.spark, f"{self.root}/bronze/{name}/batch_id=*/_SUCCESS")}
+            for folder in matching(self.spark, f"{self.root}/bronze/{name}/batch_id=*/snapshot_date=*"):
+                batch, day = folder.split("/")[-2:]
+                if batch in whole:
+                    batches.setdefault(int(batch.removeprefix("batch_id=")), []).append(_day(day))
+            self._waiting |= {d for epoch, days in batches.items() if epoch > done.get(name, -1) for d in days}
 
     def on_listings(self, batch: DataFrame, epoch: int) -> None:
         self._arrive(batch, epoch, "listings")
@@ -148,66 +167,60 @@ class SnapshotIngest:
         self._arrive(batch, epoch, "totals")
 
     def _arrive(self, batch: DataFrame, epoch: int, name: str) -> None:
-        """Store the batch (replacing an earlier attempt of the same batch) and settle the days it touched."""
+        """Store the batch (replacing an earlier attempt of the same batch) and have the days it touched settled."""
+        path = _batch_path(f"{self.root}/bronze", name, epoch)
+        with self._reading if epoch in self._arrived[name] else nullcontext():
+            batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("snapshot_date").parquet(path)
+        days = [_day(f) for f in folder_names(self.spark, path) if f.startswith("snapshot_date=")]
         with self._lock:
-            batch = batch.persist()
-            days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
-            (
-                batch.write.mode("overwrite")
-                .partitionBy("snapshot_date")
-                .parquet(_batch_path(self.root + "/bronze", name, epoch))
-            )
-            batch.unpersist()
-            self._settle(days)
-
-    def _settle(self, changed_days: list) -> None:
-        """Bring the history in line with the accepted days, reloading from the earliest day that changed.
-
-        Only the days that received rows or totals are checked again; every other day keeps
-        the status it had when it was last settled (the loaded days are the accepted ones).
-        """
-        if not changed_days:
-            return
-        staged, totals = self.staged(changed_days), self.totals(changed_days)
-        if staged is None or totals is None:
-            return
-        report = quality.reconcile_counts(staged, totals, self.registry, self.threshold, with_distinct=False)
-        gate = quality.completeness_gate(report)
-        now_accepted = {r[0] for r in gate.where("accepted").select("snapshot_date").collect()}
-        loaded = self.wh.loaded_days()
-        changed = set(changed_days)
-        accepted = sorted((set(loaded) - changed) | now_accepted)
-        touched = [d for d in changed if d in set(loaded) or d in now_accepted]
-        if not touched:
-            return
-        start = min(touched)
-        for d in [x for x in loaded if x >= start and x not in set(accepted)]:
-            self.wh.withdraw_day(d)
-        for d in [x for x in accepted if x >= start]:
-            wh_mod.apply_day(self.wh, self.staged([d]), self.registry, d, self.utc_offset_hours, with_mart=False)
+            self._arrived[name][epoch] = days
+            self._waiting.update(days)
+        if self._last and self._last.done():
+            self._last.result()  # an error in settling stops the stream
+        self._last = self._worker.submit(self._settle_waiting)
+
+    def settle(self) -> None:
+        """Wait until history and mart reflect everything that has arrived."""
+        self._worker.submit(self._settle_waiting).result()
+
+    def _settle_waiting(self) -> None:
+        with self._reading:
+            with self._lock:
+                days, self._waiting = sorted(self._waiting), set()
+                arrived = {name: dict(batches) for name, batches in self._arrived.items()}
+            if not days:
+                return
+            try:
+                self._settle(days, self._rows(arrived, "listings", LISTING_SNAPSHOT, days), self._rows(arrived, "totals", CRAWL_TOTAL, days))
+                self._settled.write(self._settled.read() | {name: max(batches, default=-1) for name, batches in arrived.items()})
+            except BaseException:
+                with self._lock:
+                    self._waiting.update(days)
+                raise
+
+    def _rows(self, arrived: dict, name: str, schema: T.StructType, days: list[dt.date]) -> DataFrame:
+        """The rows of ``days`` in stored batches."""
+        folder = f"{self.root}/bronze/{name}"
+        paths = [f"{_batch_path(f'{self.root}/bronze', name, epoch)}/snapshot_date={d}" for epoch, held in arrived[name].items() for d in held if d in days]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+
+    def _settle(self, days: list[dt.date], rows: DataFrame, totals: DataFrame) -> None:
+        """Bring the store in line with ``days``, of which ``rows`` and ``totals`` hold all that has arrived."""
+        report = quality.reconcile_counts(rows, totals, self.registry, self.threshold, with_distinct=False)
+        accepted = [r[0] for r in quality.completeness_gate(report).where("accepted").select("snapshot_date").collect()]
+        listings = None
+        if accepted:
+            cleaned = clean_snapshot(rows.where(F.col("snapshot_date").isin(accepted)), self.registry)
+            listings = normalize_listings(cleaned, self.utc_offset_hours)
+        self.store.load_days(listings, [d for d in days if d not in accepted])
 
 
 class MartIngest(SnapshotIngest):
-    """Keeps history and sales mart in a :class:`SalesStore`, one commit for each day that changes.
-
-    A day is loaded once it is accepted, in whatever order days complete, loaded anew when more of it
-    arrives, and withdrawn if it is no longer accepted.  A batch that is repeated after a
-    restart finds its days as they are and changes nothing.
-    """
+    """A :class:`SnapshotIngest` that also keeps the sales mart: facts of days that change are replaced, dimensions grow."""
 
-    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, threshold: float = 0.99, utc_offset_hours: float = 7):
-        super().__init__(spark, root, registry, threshold, utc_offset_hours)
-        self.store = SalesStore(spark, f"{self.root}/store")
-
-    def _settle(self, changed_days: list) -> None:
-        staged, totals = self.staged(changed_days), self.totals(changed_days)
-        if not changed_days or staged is None or totals is None:
-            return
-        report = quality.reconcile_counts(staged, totals, self.registry, self.threshold, with_distinct=False)
-        accepted = {r[0] for r in quality.completeness_gate(report).where("accepted").select("snapshot_date").collect()}
-        for day in sorted(changed_days):
-            cleaned = clean_snapshot(self.staged([day]), self.registry)
-            self.store.load_day(day, normalize_listings(cleaned, self.utc_offset_hours) if day in accepted else None)
+    with_mart = True
 
 
 def run_ingest(
@@ -228,11 +241,19 @@ def run_ingest(
 
 
 def ingested_history(ingest: SnapshotIngest) -> DataFrame:
-    return ingest.wh.history()
+    """The listing history of everything that has arrived."""
+    ingest.settle()
+    return ingest.store.history()
 
 
 def ingested_report(ingest: SnapshotIngest, registry: DataFrame, lag_days: int = 1) -> DataFrame:
     """The daily shop report of the history loaded so far (reloaded days replace their rows)."""
-    history = ingest.wh.history()
-    baseline = next(iter(ingest.wh.loaded_days()), None)
+    history = ingested_history(ingest)
+    baseline = next(iter(ingest.store.days()), None)
     return reports.daily_shop_report(sales.daily_sales(history, baseline, lag_days), registry)
+
+
+def ingested_sales(ingest: MartIngest) -> DataFrame:
+    """The stored sales facts of everything that has arrived."""
+    ingest.settle()
+    return ingest.store.table("daily_sale_fact")

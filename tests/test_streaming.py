@@ -79,3 +79,21 @@ def test_ingest_equals_backfill_despite_late_rows(spark, feed):
     assert spark_rows(streams.ingested_history(ingest)) == spark_rows(want.history, streams.ingested_history(ingest).columns)
     report = streams.ingested_report(ingest, registry(spark))
     assert spark_rows(report) == spark_rows(want.shop_report, report.columns)
+
+
+def stopped_before_settling(spark, feed, monkeypatch, kind):
+    """An ingest that starts again after a run that stored four batches and was stopped before it settled any day."""
+    root = new_workspace(spark, "test-ingest")
+    with monkeypatch.context() as m:
+        m.setattr(streams.SnapshotIngest, "_settle_waiting", lambda self: None)
+        _, *queries = streams.run_ingest(spark, f"{feed[0]}/listings", f"{feed[0]}/totals", registry(spark), root, kind=kind)
+        for q in queries:
+            q.awaitTermination()
+    return kind(spark, root, registry(spark)), Catalog(spark, None, snapshots=feed[1], totals=feed[2], registry=registry(spark))
+
+
+def test_a_backlog_is_loaded_in_one_commit(spark, feed, monkeypatch):
+    ingest, want = stopped_before_settling(spark, feed, monkeypatch, streams.SnapshotIngest)
+    history = streams.ingested_history(ingest)
+    assert spark_rows(history) == spark_rows(want.history, history.columns)
+    assert ingest.store.commits.read()["commit"] == 1

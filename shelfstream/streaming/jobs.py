@@ -76,7 +76,8 @@ def run_collected_counts(spark: SparkSession, listing_dir: str, state_root: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         _partials(batch).write.mode("overwrite").parquet(_batch_path(state_root, "partials", epoch))
 
-    return _start(listing_stream(spark, listing_dir, max_files), handle, checkpoint, available_now)
+    counted = listing_stream(spark, listing_dir, max_files).select("snapshot_date", "shopid", "itemid", "staged_at")
+    return _start(counted, handle, checkpoint, available_now)
 
 
 def _read_partials(spark: SparkSession, state_root: str) -> DataFrame:

@@ -97,3 +97,10 @@ def test_a_backlog_is_loaded_in_one_commit(spark, feed, monkeypatch):
     history = streams.ingested_history(ingest)
     assert spark_rows(history) == spark_rows(want.history, history.columns)
     assert ingest.store.commits.read()["commit"] == 1
+
+
+def test_counting_reads_only_the_columns_it_needs(spark, feed, monkeypatch):
+    read = []
+    monkeypatch.setattr(streams, "_start", lambda stream, *_: read.append(stream.columns))
+    streams.run_gate_status(spark, f"{feed[0]}/listings", f"{feed[0]}/totals", "unused", "unused")
+    assert read[0] == ["snapshot_date", "shopid", "itemid", "staged_at"]

@@ -104,3 +104,10 @@ def test_counting_reads_only_the_columns_it_needs(spark, feed, monkeypatch):
     monkeypatch.setattr(streams, "_start", lambda stream, *_: read.append(stream.columns))
     streams.run_gate_status(spark, f"{feed[0]}/listings", f"{feed[0]}/totals", "unused", "unused")
     assert read[0] == ["snapshot_date", "shopid", "itemid", "staged_at"]
+
+
+def test_a_restarted_ingest_fills_the_mart_in_one_commit(spark, feed, monkeypatch):
+    ingest, want = stopped_before_settling(spark, feed, monkeypatch, streams.MartIngest)
+    facts = streams.ingested_sales(ingest)
+    assert spark_rows(facts) == spark_rows(want.facts, facts.columns)
+    assert ingest.store.commits.read()["commit"] == 1

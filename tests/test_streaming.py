@@ -106,6 +106,12 @@ def test_counting_reads_only_the_columns_it_needs(spark, feed, monkeypatch):
     assert read[0] == ["snapshot_date", "shopid", "itemid", "staged_at"]
 
 
+def test_a_restarted_ingest_reports_every_day_once(spark, feed, monkeypatch):
+    ingest, want = stopped_before_settling(spark, feed, monkeypatch, streams.SnapshotIngest)
+    report = streams.ingested_report(ingest, registry(spark))
+    assert spark_rows(report) == spark_rows(want.shop_report, report.columns)
+
+
 def test_a_restarted_ingest_fills_the_mart_in_one_commit(spark, feed, monkeypatch):
     ingest, want = stopped_before_settling(spark, feed, monkeypatch, streams.MartIngest)
     facts = streams.ingested_sales(ingest)

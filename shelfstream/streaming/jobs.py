@@ -37,6 +37,8 @@ from shelfstream.sources.commits import CommitLog, folder_names, matching
 
 #: Files are taken however old they are: the file source otherwise skips files a week older than the newest.
 ANY_AGE = "36500d"
+#: What counting reads of the staged listing rows.
+COUNTED = ("snapshot_date", "shopid", "itemid", "staged_at")
 
 
 def listing_stream(spark: SparkSession, path: str, max_files: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -76,7 +78,7 @@ def run_collected_counts(spark: SparkSession, listing_dir: str, state_root: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         _partials(batch).write.mode("overwrite").parquet(_batch_path(state_root, "partials", epoch))
 
-    counted = listing_stream(spark, listing_dir, max_files).select("snapshot_date", "shopid", "itemid", "staged_at")
+    counted = listing_stream(spark, listing_dir, max_files).select(*COUNTED)
     return _start(counted, handle, checkpoint, available_now)
 
 

@@ -26,6 +26,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.operators import quality, reports, sales
 from shelfstream.operators.cleaning import clean_snapshot
@@ -130,15 +131,18 @@ class SnapshotIngest:
     A batch is done once its rows are stored.  The days that it touched are settled beside the
     streams: loaded if they are accepted, loaded anew when more of them has arrived, withdrawn if
     they are no longer accepted.  All days that wait are settled together, in one pass and one
-    commit, so a backlog of many batches costs few loads.  What has been settled is recorded, and a
-    restart settles the rest; days that are settled again stay as they are.
+    commit.  With ``each_batch`` that begins as soon as a batch is stored; without, it waits for
+    :meth:`settle_after` or :meth:`settle`, so that a backlog costs one load however many batches it
+    has.  What has been settled is recorded, and a restart settles the rest; days that are settled
+    again stay as they are.
     """
 
     with_mart = False
 
-    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, threshold: float = 0.99, utc_offset_hours: float = 7):
+    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, threshold: float = 0.99, utc_offset_hours: float = 7, each_batch: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.each_batch = each_batch
         self.registry = registry
         self.threshold = threshold
         self.utc_offset_hours = utc_offset_hours
@@ -178,10 +182,23 @@ class SnapshotIngest:
         with self._lock:
             self._arrived[name][epoch] = days
             self._waiting.update(days)
+        if not self.each_batch:
+            return
         if self._last and self._last.done():
             self._last.result()  # an error in settling stops the stream
         self._last = self._worker.submit(self._settle_waiting)
 
+    def settle_after(self, queries: list[StreamingQuery]) -> None:
+        """Settle what waits once these streams have ended."""
+        settle = self._settle_waiting
+
+        def ended() -> None:
+            for q in queries:
+                q.awaitTermination()
+            settle()
+
+        self._worker.submit(ended)
+
     def settle(self) -> None:
         """Wait until history and mart reflect everything that has arrived."""
         self._worker.submit(self._settle_waiting).result()
@@ -236,10 +253,15 @@ def run_ingest(
     available_now: bool = True,
     kind: type[SnapshotIngest] = SnapshotIngest,
 ):
-    """Start the ingest streams (totals first) into a history or, with :class:`MartIngest`, a mart; returns ``(ingest, totals_query, listings_query)``."""
-    ingest = kind(spark, root, registry)
+    """Start the ingest streams (totals first) into a history or, with :class:`MartIngest`, a mart; returns ``(ingest, totals_query, listings_query)``.
+
+    With ``available_now`` the days are settled when all that is available has been stored, else after every batch.
+    """
+    ingest = kind(spark, root, registry, each_batch=not available_now)
     q_totals = _start(totals_stream(spark, totals_dir, max_files), ingest.on_totals, f"{root}/checkpoints/totals", available_now)
     q_listings = _start(listing_stream(spark, listing_dir, max_files), ingest.on_listings, f"{root}/checkpoints/listings", available_now)
+    if available_now:
+        ingest.settle_after([q_totals, q_listings])
     return ingest, q_totals, q_listings
 
 

@@ -117,3 +117,22 @@ def test_a_restarted_ingest_fills_the_mart_in_one_commit(spark, feed, monkeypatc
     facts = streams.ingested_sales(ingest)
     assert spark_rows(facts) == spark_rows(want.facts, facts.columns)
     assert ingest.store.commits.read()["commit"] == 1
+
+
+def test_a_backlog_is_loaded_once_and_a_late_file_reloads_from_its_day(spark, tmp_path):
+    rows = all_rows()
+    d1 = [r for r in rows if r[0] == D1]
+    parts = [[r for r in rows if r[0] == D2], d1[:-1], [r for r in rows if r[0] == D3]]
+    write_batches(spark, str(tmp_path / "first/listings"), [snapshots(spark, p) for p in parts])
+    write_batches(spark, str(tmp_path / "late/listings"), [snapshots(spark, d1[-1:])])
+    tot = totals_matching(spark, rows)
+    write_batches(spark, str(tmp_path / "first/totals"), [tot])
+    root = str(tmp_path / "ingest")
+    for commits, folders, arrived in ((1, "first", sum(parts, [])), (2, "*", rows)):
+        ingest, *queries = streams.run_ingest(spark, f"{tmp_path}/{folders}/listings", f"{tmp_path}/first/totals", registry(spark), root)
+        for q in queries:
+            q.awaitTermination()
+        history = streams.ingested_history(ingest)
+        want = Catalog(spark, None, snapshots=snapshots(spark, arrived), totals=tot, registry=registry(spark)).history
+        assert spark_rows(history) == spark_rows(want, history.columns)
+        assert ingest.store.commits.read()["commit"] == commits

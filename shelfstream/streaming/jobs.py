@@ -234,7 +234,7 @@ class SnapshotIngest:
         if accepted:
             cleaned = clean_snapshot(rows.where(F.col("snapshot_date").isin(accepted)), self.registry)
             listings = normalize_listings(cleaned, self.utc_offset_hours)
-        self.store.load_days(listings, [d for d in days if d not in accepted])
+        self.store.load_days(listings, [d for d in days if d not in accepted], accepted)
 
 
 class MartIngest(SnapshotIngest):

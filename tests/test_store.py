@@ -73,6 +73,28 @@ def test_corrected_and_withdrawn_days(spark):
         assert_equal(store, catalog(spark, rows(days=[dt.date.fromisoformat(d) for d in store.commits.read()["days"]])))
 
 
+@pytest.mark.parametrize("days", [DAYS, DAYS[:1] + DAYS[2:]])
+def test_an_empty_store_is_filled_without_comparing_stored_days(spark, monkeypatch, days):
+    store = stores.SalesStore(spark, new_workspace(spark, "test-store"))
+    cat = catalog(spark, rows(days=days))
+    with monkeypatch.context() as m:
+        m.setattr(stores, "changes_by_day", lambda *_: pytest.fail("listings were read again"))
+        assert store.load_days(cat.normalized, days=DAYS)  # days that are named but have no listings are not loaded
+    assert_equal(store, cat)
+    assert store.days() == days
+    inserted = {r.table_name: r.inserted_rows for r in store.inserted_rows().collect()}
+    assert inserted["listing_history"] == store._entries(store.commits.read()).count()
+    assert not any(load(store, spark, rows(), d) for d in days)
+    assert load(store, spark, rows(raised=[DAYS[3]]), DAYS[3]) and store.load_day(DAYS[0], None)
+    assert_equal(store, catalog(spark, rows(days=[d for d in days if d != DAYS[0]], raised=[DAYS[3]])))
+
+
+def test_no_listings_leave_an_empty_store_empty(spark):
+    store = stores.SalesStore(spark, new_workspace(spark, "test-store"))
+    assert not store.load_days(catalog(spark, rows()).normalized.limit(0), days=DAYS)
+    assert store.days() == [] and store.commits.read()["commit"] == 0
+
+
 def test_a_failed_run_leaves_the_store_as_it_was(spark, monkeypatch):
     store = stores.SalesStore(spark, new_workspace(spark, "test-store"))
     cat = catalog(spark, rows(days=DAYS[:3]))
